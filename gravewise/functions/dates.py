@@ -24,7 +24,7 @@ def parse_register_date(x) -> Column:
     """
     s = F.col(x) if isinstance(x, str) else x
     return F.coalesce(*[
-        F.when(s.rlike(rx), F.try_to_date(s, F.lit(fmt))) for rx, fmt in _DATE_LAYOUTS])
+        F.when(s.rlike(rx), F.try_to_date(s, fmt)) for rx, fmt in _DATE_LAYOUTS])
 
 
 def precision_bounds(d, precision) -> tuple[Column, Column]:

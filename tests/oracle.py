@@ -50,10 +50,22 @@ def rows_of_duck(con, sql, digits=6):
                   key=repr)
 
 
-def assert_same(df, con, sql, digits=6):
-    got = rows_of_spark(df, digits)
-    want = rows_of_duck(con, sql, digits)
-    if got != want:
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
+def assert_same(df, con, sql, digits=12):
+    got = sorted(rows_of_spark(df, digits), key=_key)
+    want = sorted(rows_of_duck(con, sql, digits), key=_key)
+    if len(got) != len(want) or not all(_close(a, b) for a, b in zip(got, want)):
         gs, ws = set(got), set(want)
         extra = sorted(gs - ws, key=repr)[:5]
         missing = sorted(ws - gs, key=repr)[:5]
