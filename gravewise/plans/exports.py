@@ -158,3 +158,8 @@ def refresh_summary_table(spark: SparkSession, root: str, base_path: str,
 def cemetery_summary_refresh(spark: SparkSession, root: str) -> DataFrame:
     from gravewise.session import scratch_path
     return refresh_summary_table(spark, root, scratch_path(spark, "cemetery_summary"))
+
+
+def boundary_export_skips(spark: SparkSession, root: str) -> DataFrame:
+    """Sections left out of the GeoJSON export, with the failed check."""
+    return skipped_sections(Tables(spark, root).sections)

@@ -79,3 +79,7 @@ def tour_totals(tours: DataFrame) -> DataFrame:
     return (tours.groupBy("section_id")
             .agg(F.count("*").alias("stops"), F.max("tour_m").alias("tour_m"),
                  F.max("tour_minutes").alias("tour_minutes")))
+
+
+def section_tour_totals(spark: SparkSession, root: str) -> DataFrame:
+    return tour_totals(walking_tours(spark, root))

@@ -253,3 +253,26 @@ def test_cache_insert_never_overwrites(spark, sf_small):
     got = {r.cache_key: r.plot_id for r in after.collect()}
     assert len(got) == keys.count()
     assert all(got[r.cache_key] == 0 for r in cached.collect())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_side_reports(spark, folder):
+    from gravewise.plans import exports, tours
+    root = data_dir(folder)
+    q = ingest.register_quarantine(spark, root).collect()
+    n_lines = len(_lines(root, "burial_register"))
+    n_ok = sum(r.n_records for r in ingest.burial_register_ingest(spark, root).collect())
+    assert len(q) + n_ok == n_lines
+    assert all(r.reason.startswith("field_count_") for r in q)
+    coll = ingest.plot_index_collisions(spark, root).collect()
+    assert all(r.n_raw > 1 for r in coll)
+    rej = ingest.survey_point_rejects(spark, root).count()
+    kept = ingest.gnss_survey_ingest(spark, root).count()
+    distinct = duck(root).execute("select count(*) from (select distinct receiver_id, received_at, raw "
+                                  "from survey_points)").fetchone()[0]
+    assert rej + kept == distinct
+    skips = exports.boundary_export_skips(spark, root).count()
+    assert skips + exports.geojson_export(spark, root).count() == \
+        duck(root).execute("select count(*) from sections").fetchone()[0]
+    tt = tours.section_tour_totals(spark, root).collect()
+    assert all(r.stops >= 1 and r.tour_m >= 0 for r in tt)
