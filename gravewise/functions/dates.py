@@ -44,3 +44,9 @@ def precision_bounds(d, precision) -> tuple[Column, Column]:
           .when(p == "year", F.make_date(y, F.lit(12), F.lit(31)))
           .when(p == "decade", F.make_date(y + 9, F.lit(12), F.lit(31))))
     return lo, hi
+
+
+def utc_stamp(as_of) -> Column:
+    """ISO-8601 UTC text of a timestamp, e.g. 2026-05-01T12:00:00Z (session in UTC)."""
+    c = F.col(as_of) if isinstance(as_of, str) else as_of
+    return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss'Z'")

@@ -33,3 +33,9 @@ def cache_key(plot_id, kind) -> Column:
 
 def external_register_id(record_id) -> Column:
     return F.concat(F.lit("anc_"), record_id)
+
+
+def plot_label(n) -> Column:
+    """Display label 'GP-<1000 + n>' of the n-th synthetic plot."""
+    c = F.col(n) if isinstance(n, str) else n
+    return F.concat(F.lit("GP-"), (c + 1000).cast("string"))

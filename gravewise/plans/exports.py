@@ -10,6 +10,19 @@ from gravewise.plans.dashboards import summarize_cemeteries
 from gravewise.sources.tables import Tables
 
 
+def merge_properties(base: "F.Column", metadata: "F.Column") -> "F.Column":
+    """Feature properties: the base map overlaid by metadata, metadata winning
+    on equal keys (``map_concat`` alone rejects duplicate keys)."""
+    kept = F.map_filter(base, lambda k, v: ~F.coalesce(F.map_contains_key(metadata, k),
+                                                       F.lit(False)))
+    return F.map_concat(kept, F.coalesce(metadata, F.create_map().cast("map<string,string>")))
+
+
+def metadata_get(json_text: "F.Column", path: str) -> "F.Column":
+    """A value from a JSON metadata column by JSON path, e.g. '$.denomination'."""
+    return F.get_json_object(json_text, path)
+
+
 def section_features(sections: DataFrame) -> DataFrame:
     """One GeoJSON Feature per compliant section boundary (ring closed, [lng, lat])."""
     ok = sections.filter(poly.boundary_failure("boundary").isNull())

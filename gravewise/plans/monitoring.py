@@ -15,6 +15,11 @@ POLL_SECONDS = 15
 PRIMARY = "primary"
 
 
+def alert_text(host, lag) -> "F.Column":
+    """Alert message with the lag in whole milliseconds: '[ALERT] <host>: <n>ms lag'."""
+    return F.format_string("[ALERT] %s: %dms lag", host, F.floor(lag).cast("long"))
+
+
 def clean_polls(polls: DataFrame) -> DataFrame:
     """Polls with a known LSN and a normalised host name."""
     return (polls.filter(F.col("lsn").isNotNull())
