@@ -20,6 +20,8 @@ Client = Callable[[list[dict]], list[tuple[str | None, str | None]]]
 def enrich(df: DataFrame, client: Client, key_cols: list[str], input_cols: list[str],
            batch_size: int = 100, attempts: int = 4, delay_s: float = 2.0) -> DataFrame:
     """Rows of ``key_cols`` plus result, error and attempts used per row."""
+    from gravewise.session import ship_package
+    ship_package(df.sparkSession)
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                            for f in df.schema.fields if f.name in key_cols)
     schema = f"{key_schema}, result string, error string, attempts int"

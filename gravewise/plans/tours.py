@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gravewise.functions.geo import ROUTING_RADIUS_M
 from gravewise.plans.geo import flagged_stops
+from gravewise.session import ship_package
 from gravewise.sources.tables import Tables
 
 PRIORITY_STEP = 0.037
@@ -66,6 +67,7 @@ def greedy_tour(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def plan_tours(plots: DataFrame) -> DataFrame:
     """Tours for all sections in parallel, one ``applyInPandas`` group per section."""
+    ship_package(plots.sparkSession)
     stops = flagged_stops(plots).select("section_id", "plot_id", "lat", "lng",
                                         F.col("priority").cast("double").alias("priority"))
     return stops.groupBy("section_id").applyInPandas(greedy_tour, TOUR_SCHEMA)

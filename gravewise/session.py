@@ -67,3 +67,34 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         base = base[len("file:"):]
     suffix = os.urandom(6).hex()
     return f"{base.rstrip('/')}/{name}-{suffix}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``gravewise`` importable in the Python workers of this application.
+
+    Jobs that run pandas functions on executors need the package there.  When it
+    is not installed on the cluster, a zip of it is added with ``addPyFile``
+    (Spark distributes it to every executor); this happens once per application.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    import gravewise
+    pkg_dir = os.path.dirname(os.path.abspath(gravewise.__file__))
+    parent = os.path.dirname(pkg_dir)
+    out_dir = tempfile.mkdtemp(prefix="gravewise-pkg-")
+    path = os.path.join(out_dir, "gravewise.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(path)
+    _SHIPPED.add(app)
