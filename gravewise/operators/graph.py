@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gravewise.session import checkpoint_dir
+from gravewise.session import checkpoint_dir, materialize
 
 
 def reachable_within(edges: DataFrame, max_hops: int, sources: DataFrame | None = None
@@ -24,7 +24,7 @@ def reachable_within(edges: DataFrame, max_hops: int, sources: DataFrame | None
     checkpoint_dir(spark)
     e = edges.select("src", "dst").distinct()
     frontier = e if sources is None else e.join(sources.select("src").distinct(), "src", "left_semi")
-    frontier = frontier.withColumn("hops", F.lit(1)).checkpoint()
+    frontier = frontier.withColumn("hops", F.lit(1)).transform(materialize)
     reached = frontier
     for hop in range(2, max_hops + 1):
         step = (frontier.select("src", F.col("dst").alias("mid"))
@@ -32,10 +32,10 @@ def reachable_within(edges: DataFrame, max_hops: int, sources: DataFrame | None
                 .select("src", "dst").distinct()
                 .join(reached.select("src", "dst"), ["src", "dst"], "left_anti")
                 .withColumn("hops", F.lit(hop))
-                .checkpoint())
+                .transform(materialize))
         if step.isEmpty():
             break
-        reached = reached.unionByName(step).checkpoint()
+        reached = reached.unionByName(step).transform(materialize)
         frontier = step
     return reached
 
@@ -52,24 +52,24 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     checkpoint_dir(spark)
     und = (edges.select("src", "dst")
            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .filter(F.col("src") != F.col("dst")).distinct().checkpoint())
+           .filter(F.col("src") != F.col("dst")).distinct().transform(materialize))
     nodes = und.select(F.col("src").alias("node")).distinct()
     labels = (nodes.join(und.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m")),
                          "node", "left")
               .select("node", F.least("node", F.coalesce("m", "node")).alias("label"))
-              .checkpoint())
+              .transform(materialize))
     for _ in range(max_rounds):
         nb = (und.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst")
               .groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl")))
         step = (labels.join(nb, "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
+                .select("node", F.col("label").alias("old"),
+                        F.least("label", F.coalesce("nl", "label")).alias("label")))
         jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")),
                             "label", "left")
-                  .select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+                  .select("node", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
+                  .transform(materialize))
+        changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")
@@ -86,7 +86,7 @@ def follow_pointers(nodes: DataFrame, id_col: str, next_col: str) -> DataFrame:
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
-    p = nodes.select(F.col(id_col).alias("id"), F.col(next_col).alias("nxt")).checkpoint()
+    p = nodes.select(F.col(id_col).alias("id"), F.col(next_col).alias("nxt")).transform(materialize)
     live = p.filter(F.col("nxt").isNull()).select(
         "id", F.col("id").alias("canonical_id"), F.lit(0).alias("depth"),
         F.lit("live").alias("status"))
@@ -101,7 +101,7 @@ def follow_pointers(nodes: DataFrame, id_col: str, next_col: str) -> DataFrame:
         status = (F.when(F.col("exists").isNull(), "dangling")
                   .when(F.array_contains("path", F.col("cur")), "cycle")
                   .when(F.col("cur_next").isNull(), "merged"))
-        s = s.withColumn("status", status).checkpoint()
+        s = s.withColumn("status", status).transform(materialize)
         finished = s.filter(F.col("status").isNotNull()).select(
             "id", F.when(F.col("status") == "merged", F.col("cur")).alias("canonical_id"),
             "depth", "status")
@@ -109,7 +109,7 @@ def follow_pointers(nodes: DataFrame, id_col: str, next_col: str) -> DataFrame:
         state = (s.filter(F.col("status").isNull())
                  .select("id", F.col("cur_next").alias("cur"), (F.col("depth") + 1).alias("depth"),
                          F.array_append("path", F.col("cur")).alias("path"))
-                 .checkpoint())
+                 .transform(materialize))
         if state.isEmpty():
             break
     out = done_parts[0]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gravewise.session import checkpoint_dir
+from gravewise.session import checkpoint_dir, materialize
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str,
@@ -30,7 +30,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str,
              .withColumn("_pid", F.shiftright("_mid", 33))
              .withColumn("_local", F.col("_mid") - F.shiftleft("_pid", 33) + 1)
              .drop("_mid")
-             .checkpoint())
+             .transform(materialize))
     sizes = local.groupBy("_pid").agg(F.max("_local").alias("_size"))
     offsets = sizes.select(
         "_pid",

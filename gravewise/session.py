@@ -98,3 +98,19 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, parent))
     sc.addPyFile(path)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Reliable checkpoint computed once.
+
+    ``checkpoint()`` runs the plan to count it and again to write it unless the
+    data is persisted, so it is persisted for the duration of the write.  The
+    result reads from the checkpoint folder, with the lineage cut.
+    """
+    checkpoint_dir(df.sparkSession)
+    df = df.persist()
+    try:
+        out = df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+    return out
