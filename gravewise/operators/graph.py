@@ -43,10 +43,12 @@ def reachable_within(edges: DataFrame, max_hops: int, sources: DataFrame | None
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, component): the smallest node id of each undirected component.
 
-    Minimum-label propagation with pointer jumping: every round each node takes
-    the smallest label among itself and its neighbours, then the label of its
-    label.  Labels only decrease and always name a node of the same component;
-    the loop stops when no label changes.
+    Label propagation with hooking and pointer jumping: every round each node
+    takes the smallest label among itself and its neighbours, the node named by
+    a larger label on either end of an edge is hooked to the smaller one, and
+    every node then follows its label's label twice.  Labels only decrease and
+    always name a node of the same component, so trees collapse onto the
+    component minimum in few rounds; the loop stops when no label changes.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -58,16 +60,23 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
                          "node", "left")
               .select("node", F.least("node", F.coalesce("m", "node")).alias("label"))
               .transform(materialize))
+
+    def jump(df: DataFrame) -> DataFrame:
+        return (df.join(df.select(F.col("node").alias("label"), F.col("label").alias("ll")),
+                        "label", "left")
+                .select("node", "old", F.least("label", F.coalesce("ll", "label")).alias("label")))
+
     for _ in range(max_rounds):
-        nb = (und.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst")
-              .groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl")))
-        step = (labels.join(nb, "node", "left")
+        ends = (und.join(labels.select(F.col("node").alias("src"), F.col("label").alias("ls")), "src")
+                .join(labels.select(F.col("node").alias("dst"), F.col("label").alias("ld")), "dst"))
+        nb = ends.groupBy(F.col("dst").alias("node")).agg(F.min("ls").alias("nl"))
+        hooks = (ends.filter(F.col("ls") < F.col("ld"))
+                 .groupBy(F.col("ld").alias("node")).agg(F.min("ls").alias("hl")))
+        step = (labels.join(nb, "node", "left").join(hooks, "node", "left")
                 .select("node", F.col("label").alias("old"),
-                        F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")),
-                            "label", "left")
-                  .select("node", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
-                  .transform(materialize))
+                        F.least("label", F.coalesce("nl", "label"), F.coalesce("hl", "label"))
+                        .alias("label")))
+        jumped = jump(jump(step)).transform(materialize)
         changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("node", "label")
         if changed == 0:
