@@ -117,9 +117,13 @@ def search_inscriptions(headstones: DataFrame, query: str) -> DataFrame:
     n_q = q.count()
     if n_q == 0:
         return spark.createDataFrame([], "rank long, headstone_id long, hits long")
-    hits = (inverted_index(headstones).join(F.broadcast(q), "token")
-            .groupBy("headstone_id")
-            .agg(F.count("*").alias("n_tokens"), F.sum("tf").alias("hits"))
+    # Only occurrences of query words are aggregated: tokens are matched
+    # against the broadcast query words right after they are split out.
+    occurrences = (headstones.select("headstone_id",
+                                     F.explode(tokens(F.col("inscription_text"))).alias("token"))
+                   .join(F.broadcast(q), "token"))
+    hits = (occurrences.groupBy("headstone_id")
+            .agg(F.count_distinct("token").alias("n_tokens"), F.count("*").alias("hits"))
             .filter(F.col("n_tokens") == n_q)
             .select("headstone_id", "hits"))
     ranked = global_row_number(hits, [F.desc("hits"), F.asc("headstone_id")], "rank")
