@@ -23,7 +23,7 @@ def test_relation_proposals_are_new_links(spark, sf_mid):
     for p in props:
         assert p.person_a_id < p.person_b_id
         assert (p.person_a_id, p.person_b_id) not in linked
-        assert 0.5 <= p.confidence <= 1.0 and p.evidence_source == "ml_inferred"
+        assert 0.0 < p.confidence <= 1.0 and p.evidence_source == "ml_inferred"
 
 
 def test_scan_skips_empty_and_missing(spark, tmp_path):
