@@ -116,35 +116,45 @@ def family_records(links: DataFrame, people: DataFrame) -> DataFrame:
     """FAM records from spouse and parent-child links between exported persons."""
     kinds = F.lower(F.trim("relationship_type"))
     lk = (links.filter(kinds.isin("spouse", "parent_child"))
-          .join(people.select(F.col("person_id").alias("person_a_id"), "cemetery_id"),
+          .join(people.select(F.col("person_id").alias("person_a_id"), "cemetery_id", "part"),
                 "person_a_id")
           .join(people.select(F.col("person_id").alias("person_b_id")), "person_b_id"))
     a = F.concat(F.lit("@I"), F.col("person_a_id").cast("string"), F.lit("@"))
     b = F.concat(F.lit("@I"), F.col("person_b_id").cast("string"), F.lit("@"))
     body = F.when(kinds == "spouse", F.concat(F.lit("1 HUSB "), a, F.lit("\n1 WIFE "), b)) \
         .otherwise(F.concat(F.lit("1 HUSB "), a, F.lit("\n1 CHIL "), b))
-    return lk.select("cemetery_id", F.concat(F.lit("0 @F"), F.col("link_id").cast("string"),
-                                             F.lit("@ FAM\n"), body).alias("record"))
-
-
-def write_gedcom(t: Tables, path: str) -> None:
-    """GEDCOM files partitioned by cemetery (a person goes with its first burial):
-    header, INDI records, FAM records, trailer."""
-    recs = gedcom_records(t.persons, t.burials, t.plots, t.sections, t.cemeteries)
-    fams = family_records(t.genealogy_links, recs.select("person_id", "cemetery_id"))
-    cems = recs.select("cemetery_id").distinct()
-    parts = (cems.select("cemetery_id", F.lit(0).alias("k"), F.lit(0).cast("long").alias("id"),
-                         F.lit(GEDCOM_HEADER).alias("value"))
-             .unionByName(recs.select("cemetery_id", F.lit(1).alias("k"),
-                                      F.col("person_id").alias("id"), F.col("record").alias("value")))
-             .unionByName(fams.select("cemetery_id", F.lit(2).alias("k"),
-                                      F.lit(0).cast("long").alias("id"), F.col("record").alias("value")))
-             .unionByName(cems.select("cemetery_id", F.lit(3).alias("k"),
+    return lk.select("cemetery_id", "part",
+                     F.concat(F.lit("0 @F"), F.col("link_id").cast("string"),
+                              F.lit("@ FAM\n"), body).alias("record"))
+
+
+def write_gedcom(t: Tables, path: str, files_per_cemetery: int = 4) -> None:
+    """GEDCOM files per cemetery (a person goes with its first burial).
+
+    Each cemetery is split into ``files_per_cemetery`` files by a hash of the
+    person id, so a very large cemetery is written by several tasks.  Files
+    land in ``cemetery_id=<id>/part=<n>/``; every file is a complete document:
+    header, INDI records, FAM records of its persons, trailer.
+    """
+    n = F.lit(files_per_cemetery)
+    recs = (gedcom_records(t.persons, t.burials, t.plots, t.sections, t.cemeteries)
+            .withColumn("part", F.pmod(F.xxhash64("person_id"), n)))
+    fams = family_records(t.genealogy_links, recs.select("person_id", "cemetery_id", "part"))
+    files = recs.select("cemetery_id", "part").distinct()
+    parts = (files.select("cemetery_id", "part", F.lit(0).alias("k"),
+                          F.lit(0).cast("long").alias("id"), F.lit(GEDCOM_HEADER).alias("value"))
+             .unionByName(recs.select("cemetery_id", "part", F.lit(1).alias("k"),
+                                      F.col("person_id").alias("id"),
+                                      F.col("record").alias("value")))
+             .unionByName(fams.select("cemetery_id", "part", F.lit(2).alias("k"),
                                       F.lit(0).cast("long").alias("id"),
-                                      F.lit(GEDCOM_TRAILER).alias("value"))))
-    (parts.repartition("cemetery_id").sortWithinPartitions("cemetery_id", "k", "id")
-     .select("cemetery_id", "value")
-     .write.mode("overwrite").partitionBy("cemetery_id").text(path))
+                                      F.col("record").alias("value")))
+             .unionByName(files.select("cemetery_id", "part", F.lit(3).alias("k"),
+                                       F.lit(0).cast("long").alias("id"),
+                                       F.lit(GEDCOM_TRAILER).alias("value"))))
+    (parts.repartition("cemetery_id", "part").sortWithinPartitions("cemetery_id", "part", "k", "id")
+     .select("cemetery_id", "part", "value")
+     .write.mode("overwrite").partitionBy("cemetery_id", "part").text(path))
 
 
 def refresh_summary_table(spark: SparkSession, root: str, base_path: str,

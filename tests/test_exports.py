@@ -144,3 +144,22 @@ def test_feature_collection_files(spark, sf_small, tmp_path):
     docs = spark.read.text(out).collect()
     n = sum(len(json.loads(d.value)["features"]) for d in docs)
     assert n == feats.count()
+
+
+def test_gedcom_files_are_complete_documents(spark, sf_small, tmp_path):
+    import os
+
+    from gravewise.sources.tables import Tables
+    out = str(tmp_path / "ged")
+    exports.write_gedcom(Tables(spark, sf_small), out, files_per_cemetery=3)
+    n_indi = 0
+    files = [os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs if f.startswith("part-")]
+    for f in files:
+        text = open(f, encoding="utf-8").read()
+        if not text.strip():
+            continue
+        lines = text.rstrip("\n").split("\n")
+        assert lines[0] == "0 HEAD" and lines[-1] == "0 TRLR"
+        assert sum(1 for x in lines if x == "0 HEAD") == 1
+        n_indi += sum(1 for x in lines if x.endswith("@ INDI"))
+    assert n_indi == exports.gedcom_export(spark, sf_small).count()
