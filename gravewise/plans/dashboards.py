@@ -352,3 +352,45 @@ select row_number() over (order by upcoming desc, priority desc nulls last, plot
     p.maintenance_flag from plots p)
 where upcoming or coalesce(maintenance_flag, false)
 """
+
+
+def occupancy_trend(plots: DataFrame, sections: DataFrame, burials: DataFrame) -> DataFrame:
+    """Burials per cemetery and interment year, with the running total and the
+    share of the cemetery's plot capacity (null capacity counts as 1) it fills.
+
+    The running total is a window over one row per cemetery and year, a table
+    far smaller than the burials themselves.
+    """
+    from pyspark.sql import Window
+    pc = plots.select("plot_id", "section_id", F.coalesce("capacity", F.lit(1)).alias("cap")) \
+        .join(sections.select("section_id", "cemetery_id"), "section_id")
+    capacity = pc.groupBy("cemetery_id").agg(F.sum("cap").cast("long").alias("capacity"))
+    per_year = (burials.filter(F.col("interment_date").isNotNull())
+                .select("plot_id", F.year("interment_date").alias("year"))
+                .join(pc.select("plot_id", "cemetery_id"), "plot_id")
+                .groupBy("cemetery_id", "year").agg(F.count("*").alias("burials")))
+    w = Window.partitionBy("cemetery_id").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    return (per_year.withColumn("cumulative", F.sum("burials").over(w).cast("long"))
+            .join(capacity, "cemetery_id")
+            .select("cemetery_id", F.col("year").cast("int"), "burials", "cumulative", "capacity",
+                    F.when(F.col("capacity") == 0, None)
+                    .otherwise(F.col("cumulative") / F.col("capacity")).alias("fill")))
+
+
+def cemetery_occupancy_trend(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return occupancy_trend(t.plots, t.sections, t.burials)
+
+
+CEMETERY_OCCUPANCY_TREND_SQL = """
+with pc as (select p.plot_id, coalesce(p.capacity, 1) as cap, s.cemetery_id
+            from plots p join sections s on s.section_id = p.section_id),
+cap as (select cemetery_id, sum(cap) as capacity from pc group by cemetery_id),
+y as (select pc.cemetery_id, year(b.interment_date) as year, count(*) as burials
+      from burials b join pc on pc.plot_id = b.plot_id where b.interment_date is not null group by all)
+select y.cemetery_id, y.year, y.burials,
+  sum(y.burials) over (partition by y.cemetery_id order by y.year) as cumulative, cap.capacity,
+  case when cap.capacity = 0 then null
+       else sum(y.burials) over (partition by y.cemetery_id order by y.year) / cap.capacity end as fill
+from y join cap on cap.cemetery_id = y.cemetery_id
+"""
