@@ -40,48 +40,50 @@ def reachable_within(edges: DataFrame, max_hops: int, sources: DataFrame | None
     return reached
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _edge_state(edges: DataFrame) -> tuple:
+    """Count and order-free digest of an edge set, to see whether it changed."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first())
+
+
+def _to_smallest_neighbour(edges: DataFrame) -> DataFrame:
+    """Add ``m``, the smallest of ``src`` and all its ``dst``, to every edge."""
+    low = edges.groupBy("src").agg(F.min("dst").alias("m"))
+    return edges.join(low, "src").withColumn("m", F.least("src", "m"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node id of each undirected component.
 
-    Label propagation with hooking and pointer jumping: every round each node
-    takes the smallest label among itself and its neighbours, the node named by
-    a larger label on either end of an edge is hooked to the smaller one, and
-    every node then follows its label's label twice.  Labels only decrease and
-    always name a node of the same component, so trees collapse onto the
-    component minimum in few rounds; the loop stops when no label changes.
+    ``edges`` has columns (src, dst).  Star contraction: every node first hands
+    its larger neighbours to the smallest node it sees, then its smaller ones,
+    until the edges are stars around each component's smallest node and no
+    longer change.  No step gathers a component: minima combine before each
+    shuffle, and a node of very high degree meets its single minimum in a join
+    whose crowded partitions AQE splits.  Rows with a null end are left out; a
+    node whose only edge leads to itself is its own component.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    und = (edges.select("src", "dst")
-           .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .filter(F.col("src") != F.col("dst")).distinct().transform(materialize))
-    nodes = und.select(F.col("src").alias("node")).distinct()
-    labels = (nodes.join(und.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m")),
-                         "node", "left")
-              .select("node", F.least("node", F.coalesce("m", "node")).alias("label"))
-              .transform(materialize))
-
-    def jump(df: DataFrame) -> DataFrame:
-        return (df.join(df.select(F.col("node").alias("label"), F.col("label").alias("ll")),
-                        "label", "left")
-                .select("node", "old", F.least("label", F.coalesce("ll", "label")).alias("label")))
-
-    for _ in range(max_rounds):
-        ends = (und.join(labels.select(F.col("node").alias("src"), F.col("label").alias("ls")), "src")
-                .join(labels.select(F.col("node").alias("dst"), F.col("label").alias("ld")), "dst"))
-        nb = ends.groupBy(F.col("dst").alias("node")).agg(F.min("ls").alias("nl"))
-        hooks = (ends.filter(F.col("ls") < F.col("ld"))
-                 .groupBy(F.col("ld").alias("node")).agg(F.min("ls").alias("hl")))
-        step = (labels.join(nb, "node", "left").join(hooks, "node", "left")
-                .select("node", F.col("label").alias("old"),
-                        F.least("label", F.coalesce("nl", "label"), F.coalesce("hl", "label"))
-                        .alias("label")))
-        jumped = jump(jump(step)).transform(materialize)
-        changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
+    checkpoint_dir(edges.sparkSession)
+    given = edges.select("src", "dst").dropna()
+    stars = (given.filter("src != dst")
+             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .distinct().transform(materialize))
+    state = _edge_state(stars)
+    while True:
+        both = stars.unionByName(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        large = (_to_smallest_neighbour(both).filter("dst > src")
+                 .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct())
+        small = _to_smallest_neighbour(large)
+        stars = (small.select(F.explode(F.array(F.struct("src", F.col("m").alias("dst")),
+                                                F.struct(F.col("dst").alias("src"),
+                                                         F.col("m").alias("dst")))).alias("e"))
+                 .select("e.src", "e.dst").filter("src != dst").distinct().transform(materialize))
+        before, state = state, _edge_state(stars)
+        if state == before:
             break
-    return labels.withColumnRenamed("label", "component")
+    loops = given.filter("src = dst").select(F.col("src").alias("node"), F.col("src").alias("component"))
+    linked = (stars.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+              .unionByName(stars.select(F.col("dst").alias("node"), F.col("dst").alias("component"))))
+    return linked.unionByName(loops).groupBy("node").agg(F.min("component").alias("component"))
 
 
 def follow_pointers(nodes: DataFrame, id_col: str, next_col: str) -> DataFrame:

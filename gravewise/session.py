@@ -43,8 +43,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Clusters name it in ``spark.checkpoint.dir``; that setting is always used when
-    present.  Only when it is unset (a local test session) a private folder is
-    created and registered, so iterative jobs can still cut their lineage.
+    present.  A local session without it gets a private folder, so iterative jobs
+    can still cut their lineage; a cluster session raises an error, as executors
+    cannot see the driver's temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -54,6 +55,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all "
+                         "executors share")
     local = tempfile.mkdtemp(prefix="gravewise-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(local)
@@ -63,8 +67,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint area for a written table."""
     base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     suffix = os.urandom(6).hex()
     return f"{base.rstrip('/')}/{name}-{suffix}"
 
