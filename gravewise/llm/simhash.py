@@ -96,8 +96,9 @@ def links_between(a: np.ndarray, b: np.ndarray, radius: int) -> list[tuple[int,
     """
     links: list[tuple[int, int]] = []
     root = np.arange(len(a) + len(b))  # a group's smallest member
+    bits_a, bits_b = a.view(np.uint64), b.view(np.uint64)  # of signed numbers, numpy counts the absolute value
     for at in range(0, len(a), 256):
-        x, y = np.nonzero(np.bitwise_count(a[at:at + 256, None] ^ b[None, :]) <= radius)
+        x, y = np.nonzero(np.bitwise_count(bits_a[at:at + 256, None] ^ bits_b[None, :]) <= radius)
         x, y = x + at, y + len(a)
         while len(open_ := np.flatnonzero(root[x] != root[y])):
             x, y = x[open_], y[open_]
