@@ -116,8 +116,7 @@ def find_notices(docs: DataFrame, notices: tuple[Notice, ...], text: str = "text
         finder = NoticeFinder(notices)
 
         def one(doc_id, value):
-            words = utf8(value).lower().translate(_SEPARATORS).split(b" ")
-            words = [w for w in words if w]
+            words = utf8(value).lower().translate(_SEPARATORS).split()
             line = b" ".join(words).decode("utf-8")
             out, at, word = [], 0, 0
             for k, s, e, edits in sorted(finder.spans(line), key=lambda x: x[1]):
