@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravewise.llm.batches import WordMemo, map_rows, read_table
+from gravewise.llm.batches import WordMemo, map_rows, read_table, small_side
 from gravewise.session import ship_package
 
 UNDETERMINED = "und"
@@ -120,7 +120,7 @@ def sample_words(labelled: DataFrame, text: str = "text", lang: str = "lang",
     rows = (labelled.select(F.col(lang).alias("lang"), F.lower(text).alias("text"),
                             F.xxhash64(key, text).alias("random"))
             .filter(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS)))
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    sizes = small_side(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
     drawn = (rows.join(sizes, "lang")
              .filter(F.pmod("random", F.lit(1 << 30)) * F.col("n") < (1 << 30) * SAMPLE_TEXTS)
              .orderBy("random", "lang").select("lang", "text").collect())
