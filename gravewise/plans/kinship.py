@@ -201,3 +201,46 @@ def quality_counts(t: Tables) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality_counts(Tables(spark, root))
+
+
+def implied_links(links: DataFrame) -> DataFrame:
+    """Grandparents and siblings that follow from parent links and aren't linked yet."""
+    weak = F.col("evidence_source").eqNullSafe("ml_inferred") & F.coalesce(F.col("confidence") < 0.5, F.lit(False))
+    parents = (links.filter((F.lower(F.trim("relationship_type")) == "parent_child") & ~weak
+                            & (F.col("person_a_id") != F.col("person_b_id")))
+               .select(F.col("person_a_id").alias("parent"), F.col("person_b_id").alias("child")).distinct())
+    one, two = parents.alias("one"), parents.alias("two")
+    grand = (one.join(two, F.col("one.child") == F.col("two.parent"))
+             .select(F.col("one.parent").alias("a"), F.col("two.child").alias("b"),
+                     F.lit("grandparent_grandchild").alias("relationship_type"), F.lit("a_to_b").alias("direction"))
+             .filter("a != b"))
+    siblings = (one.join(two, (F.col("one.parent") == F.col("two.parent")) & (F.col("one.child") < F.col("two.child")))
+                .select(F.col("one.child").alias("a"), F.col("two.child").alias("b"),
+                        F.lit("sibling").alias("relationship_type"), F.lit("bidirectional").alias("direction")))
+    linked = links.select(F.least("person_a_id", "person_b_id").alias("low"),
+                          F.greatest("person_a_id", "person_b_id").alias("high")).distinct()
+    return (grand.unionByName(siblings).groupBy("a", "b", "relationship_type", "direction")
+            .agg(F.count("*").alias("n_via"))
+            .withColumns({"low": F.least("a", "b"), "high": F.greatest("a", "b")})
+            .join(linked, ["low", "high"], "left_anti")
+            .select(F.col("a").alias("person_a_id"), F.col("b").alias("person_b_id"), "relationship_type",
+                    "direction", "n_via"))
+
+
+def implied_relations(spark: SparkSession, root: str) -> DataFrame:
+    """Missing grandparent and sibling links, proposed for review."""
+    return implied_links(Tables(spark, root).genealogy_links)
+
+
+IMPLIED_RELATIONS_SQL = """
+with p as (select distinct person_a_id as a, person_b_id as b from genealogy_links
+           where lower(trim(relationship_type)) = 'parent_child' and person_a_id <> person_b_id
+             and not (coalesce(evidence_source, '') = 'ml_inferred' and coalesce(confidence < 0.5, false))),
+r as (select x.a, y.b, 'grandparent_grandchild' as relationship_type, 'a_to_b' as direction
+      from p x join p y on x.b = y.a where x.a <> y.b
+      union all select x.b, y.b, 'sibling', 'bidirectional' from p x join p y on x.a = y.a and x.b < y.b)
+select a as person_a_id, b as person_b_id, relationship_type, direction, count(*) as n_via from r
+where not exists (select 1 from genealogy_links g where (g.person_a_id = r.a and g.person_b_id = r.b)
+                                                     or (g.person_a_id = r.b and g.person_b_id = r.a))
+group by all
+"""

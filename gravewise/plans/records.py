@@ -225,7 +225,7 @@ from persons
 def visible_links(links: DataFrame) -> DataFrame:
     """Links shown by default, each banded by confidence."""
     conf = F.col("confidence")
-    hidden = (F.col("evidence_source") == "ml_inferred") & F.coalesce(conf < 0.5, F.lit(False))
+    hidden = F.col("evidence_source").eqNullSafe("ml_inferred") & F.coalesce(conf < 0.5, F.lit(False))
     band = (F.when(conf.isNull(), None).when(conf == 1.0, "documented")
             .when(conf < 0.6, "guess").otherwise("probable"))
     return (links.filter(~hidden)
@@ -242,7 +242,7 @@ select link_id, person_a_id, person_b_id, relationship_type, confidence,
   case when confidence is null then null when confidence = 1.0 then 'documented'
        when confidence < 0.6 then 'guess' else 'probable' end as band
 from genealogy_links
-where not (evidence_source = 'ml_inferred' and coalesce(confidence < 0.5, false))
+where not (coalesce(evidence_source, '') = 'ml_inferred' and coalesce(confidence < 0.5, false))
 """
 
 
@@ -359,8 +359,15 @@ def unique_slugs(cemeteries: DataFrame, max_len: int = 120) -> DataFrame:
 
     from gravewise.functions.text import slug_base
     b = cemeteries.select("cemetery_id", slug_base(F.col("name"), max_len).alias("base"))
+    # A number is passed over where another cemetery's own name ends in it ("St Mary 2").
+    number = F.regexp_extract("base", r"-([1-9]\d{0,8})$", 1)
+    own = (b.filter(number != "").select(F.regexp_replace("base", r"-\d+$", "").alias("base"),
+                                         number.cast("int").alias("k"))
+           .groupBy("base").agg(F.collect_set("k").alias("used")))
     n = F.row_number().over(Window.partitionBy("base").orderBy("cemetery_id"))
-    b = b.withColumn("n", n)
+    free = F.array_except(F.sequence(F.lit(2), F.col("n") + F.size("used") + 1), "used")
+    b = b.withColumn("n", n).join(own, "base", "left").withColumn(
+        "n", F.when((F.col("n") > 1) & F.col("used").isNotNull(), F.get(free, F.col("n") - 2)).otherwise(F.col("n")))
     suffix = F.concat(F.lit("-"), F.col("n").cast("string"))
     slug = F.when(F.col("n") == 1, F.col("base")).otherwise(
         F.concat(F.expr(f"substring(base, 1, {max_len} - length(concat('-', cast(n as string))))"),
@@ -376,11 +383,29 @@ CEMETERY_SLUGS_SQL = """
 with b as (
   select cemetery_id, case when coalesce(s, '') = '' then 'cemetery' else s end as base from (
     select cemetery_id, regexp_replace(left(regexp_replace(regexp_replace(lower(name), '[^a-z0-9]+', '-', 'g'),
-      '^-+|-+$', '', 'g'), 120), '-+$', '') as s from cemeteries))
-select cemetery_id, case when n = 1 then base else left(base, 120 - length('-' || n)) || '-' || n end as slug
-from (select *, row_number() over (partition by base order by cemetery_id) as n from b)
+      '^-+|-+$', '', 'g'), 120), '-+$', '') as s from cemeteries)),
+o as (select regexp_replace(base, '-\\d+$', '') as base,
+        list(distinct cast(regexp_extract(base, '-([1-9]\\d{0,8})$', 1) as int)) as used
+      from b where regexp_matches(base, '-[1-9]\\d{0,8}$') group by 1),
+r as (select *, row_number() over (partition by base order by cemetery_id) as i from b),
+k as (select cemetery_id, base, case when i > 1 and used is not null
+        then list_filter(range(2, i + len(used) + 2), lambda x: not list_contains(used, x))[i - 1] else i end as n
+      from r left join o using (base))
+select cemetery_id, case when n = 1 then base else left(base, 120 - length('-' || n)) || '-' || n end as slug from k
 """
 
+def passable_paths(paths: DataFrame) -> DataFrame:
+    """Walkways recorded as passable for wheelchairs."""
+    return paths.filter("accessible").select("path_id", "cemetery_id", "name", "surface", "width_m")
+
+
+def accessible_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The step-free map's walkways, with surface and width as recorded."""
+    return passable_paths(Tables(spark, root).paths)
+
+
+ACCESSIBLE_PATHS_SQL = "select path_id, cemetery_id, name, surface, width_m from paths where accessible"
+
 _ROW = r"(?i)(?<![\p{L}\p{N}_])row\s*(\d+)"
 _LOT = r"(?i)(?<![\p{L}\p{N}_])lot\s*(\d+)"
 _SPACE = r"(?i)(?<![\p{L}\p{N}_])space\s*(\d+)"

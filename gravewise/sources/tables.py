@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 RECORD_TABLES = (
     "cemeteries", "sections", "plots", "persons", "burials", "headstones",
     "genealogy_links", "media_attachments", "landing_lines", "survey_points",
-    "portal_hits", "lsn_polls",
+    "portal_hits", "lsn_polls", "paths",
 )
 
 

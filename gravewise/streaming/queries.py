@@ -1,64 +1,79 @@
 """Streaming jobs run to completion over a table folder, returning their output.
 
 Each function starts the streaming job with an ``availableNow`` trigger (all
-data present now, then stop), writes to a fresh folder under the shared
-checkpoint area, and reads the sink back as a DataFrame.  These are the jobs
-whose output over a whole table equals the batch statement of the result.
+data present now, then stop), keeps its state in a fresh folder under the shared
+checkpoint area, and reads the result back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravewise.plans.ingest import REGISTRY_COLUMNS
+from gravewise.plans.ingest import REGISTRY_COLUMNS, snapped_points
 from gravewise.session import scratch_path
+from gravewise.sources.tables import Tables, read_table
 from gravewise.streaming import jobs
 from gravewise.streaming.sources import read_stream
 
-GNSS_SCHEMA = ("receiver_id long, received_at timestamp, raw string, lat double, lng double, "
-               "elevation double")
 QUEUE_SCHEMA = "media_id long, job_id string, job_priority string, priority_rank int"
 
 
-def gnss_survey_stream(spark: SparkSession, root: str) -> DataFrame:
-    base = scratch_path(spark, "gnss")
-    jobs.gnss_ingest_stream(read_stream(spark, root, "survey_points"), f"{base}/points",
-                            f"{base}/rejects", f"{base}/checkpoint").awaitTermination()
-    cols = [c.split()[0] for c in GNSS_SCHEMA.split(", ")]
-    return spark.read.schema(GNSS_SCHEMA).parquet(f"{base}/points").select(*cols)
+def _completed(spark: SparkSession, root: str, table: str, result: jobs.KeyedResult,
+               sink: Callable[[str], Callable] | None = None) -> DataFrame:
+    folder = scratch_path(spark, f"stream-{table}")
+    stream = read_stream(spark, root, table)
+    jobs.keep_up_to_date(stream, result, folder, sink and sink(f"{folder}/sink")).awaitTermination()
+    return jobs.current_result(spark, result, folder, read_table(spark, root, table).schema)
+
+
+def survey_points(spark: SparkSession, root: str) -> DataFrame:
+    """Valid survey points, snapped to the survey grid."""
+    return snapped_points(_completed(spark, root, "survey_points", jobs.survey_points_result()))
+
+
+def sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Portal sessions."""
+    return _completed(spark, root, "portal_hits", jobs.sessions_result())
+
+
+def first_accesses(spark: SparkSession, root: str) -> DataFrame:
+    """First accesses of cache keys, to warm each key once."""
+    return _completed(spark, root, "portal_hits", jobs.first_accesses_result())
+
+
+def visit_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert per visitor, plot and day."""
+    return _completed(spark, root, "portal_hits", jobs.visit_alerts_result(Tables(spark, root).plots))
+
+
+def new_burials(spark: SparkSession, root: str) -> DataFrame:
+    """New burials per cemetery and six-hour window."""
+    t = Tables(spark, root)
+    return _completed(spark, root, "burials", jobs.new_burials_result(t.plots, t.sections))
+
+
+def register_upserts(spark: SparkSession, root: str) -> DataFrame:
+    """The burial registry."""
+    return _completed(spark, root, "landing_lines", jobs.register_result()).select(*REGISTRY_COLUMNS)
+
+
+def replica_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Polls at which a replica starts to lag."""
+    return _completed(spark, root, "lsn_polls", jobs.lag_onsets_result())
+
+
+def replica_watchdog(spark: SparkSession, root: str) -> DataFrame:
+    """Last position and alerts of each replica; alerting rounds also go to the alert sink."""
+    return jobs.replica_watch(_completed(spark, root, "lsn_polls", jobs.lag_rounds_result(), jobs.alert_files))
 
 
-def photo_job_queue_stream(spark: SparkSession, root: str) -> DataFrame:
+def photo_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Queued photo-processing jobs."""
     base = scratch_path(spark, "photo-jobs")
     jobs.photo_job_stream(read_stream(spark, root, "media_attachments"), f"{base}/queue",
                           f"{base}/rejects", f"{base}/checkpoint").awaitTermination()
-    cols = [c.split()[0] for c in QUEUE_SCHEMA.split(", ")]
-    return spark.read.schema(QUEUE_SCHEMA).json(f"{base}/queue").select(*cols)
-
-
-def register_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
-    base = scratch_path(spark, "register")
-    jobs.register_upsert_stream(read_stream(spark, root, "landing_lines"), f"{base}/state",
-                                f"{base}/quarantine", f"{base}/checkpoint").awaitTermination()
-    try:
-        return jobs.current_registry(spark, f"{base}/state")
-    except IndexError:
-        schema = ("record_id string, full_name string, death_date date, cemetery string, "
-                  "external_id string, n_records long, last_landed_at timestamp")
-        return spark.createDataFrame([], schema).select(*REGISTRY_COLUMNS)
-
-
-def first_access_keys_stream(spark: SparkSession, root: str) -> DataFrame:
-    base = scratch_path(spark, "first-access")
-    jobs.first_access_stream(read_stream(spark, root, "portal_hits"), f"{base}/out",
-                             f"{base}/checkpoint").awaitTermination()
-    return spark.read.schema(jobs.FIRST_ACCESS_SCHEMA).parquet(f"{base}/out")
-
-
-def replica_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
-    base = scratch_path(spark, "replica-alerts")
-    jobs.replica_alert_stream(read_stream(spark, root, "lsn_polls"), f"{base}/out",
-                              f"{base}/checkpoint").awaitTermination()
-    return (spark.read.schema(jobs.ALERT_SCHEMA).parquet(f"{base}/out")
-            .select("cluster_id", "host", "polled_at", "poll_id", F.col("lag_ms")))
+    spark.createDataFrame([], QUEUE_SCHEMA).write.mode("ignore").json(f"{base}/queue/batch_id=-1")
+    return spark.read.schema(QUEUE_SCHEMA).json(f"{base}/queue").drop("batch_id")

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("cemeteries", "sections", "plots", "persons", "burials", "headstones",
           "genealogy_links", "media_attachments", "landing_lines", "survey_points",
-          "portal_hits", "lsn_polls")
+          "portal_hits", "lsn_polls", "paths")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -36,6 +36,8 @@ QUERIES = [
     portal.portal_sessions, portal.first_access_stream, portal.visit_alert_stream,
     portal.summary_stream, portal.cemetery_visits_by_day,
     exports.geojson_export, exports.gedcom_export, exports.boundary_export_skips,
+    records.accessible_paths, kinship.implied_relations, ingest.register_history,
+    portal.portal_search_success, ingest.inscription_verification,
     tours.walking_tours, tours.section_tour_totals,
     models.match_score_model, models.relation_inference_model,
 ]
