@@ -26,6 +26,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 from gravewise.llm.batches import WordMemo, map_rows, read_table
 
 SPACE = "▁"  # stands for a space in pieces
+BETWEEN = "\udfff"  # stands between two pieces; no text can hold it
 #: Pieces have spaces only in front, so no token reaches over the start of a chunk.
 _CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
@@ -54,7 +55,7 @@ class PieceEncoder:
             self.longest.add_word(piece, piece)
         self.longest.make_automaton()
         self.shorter = WordMemo(self._shorter, 200_000)
-        self.fitting = WordMemo(self._fit, 200_000)
+        self.fitting = WordMemo(self._fit, 500_000)
         self.chunks = WordMemo(self._chunk_ids, 400_000)
 
     def merge(self, text: str) -> list[str]:
@@ -70,8 +71,8 @@ class PieceEncoder:
                 return parts
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def _fit(self, pair: tuple[str, str]) -> bool:
-        left, right = pair
+    def _fit(self, pair: str) -> bool:
+        left, _, right = pair.partition(BETWEEN)
         return self.merge(left + right) == ([left, right] if left else [right])
 
     def _shorter(self, piece: str) -> str:
@@ -92,7 +93,7 @@ class PieceEncoder:
         out, at, failed, ahead = [""], 0, 0, self._longest_from(text, 0)
         while at < size:
             piece = next(ahead)
-            while failed >> at + len(piece) & 1 or not self.fitting[out[-1], piece]:
+            while failed >> at + len(piece) & 1 or not self.fitting[out[-1] + BETWEEN + piece]:
                 ahead = None
                 piece = self.shorter[piece]
                 while not piece:  # nothing fits here: give up the token before
