@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -26,9 +25,10 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 from gravewise.llm.batches import WordMemo, map_rows, read_table
 
 SPACE = "▁"  # stands for a space in pieces
-BETWEEN = "\udfff"  # stands between two pieces; no text can hold it
-#: Pieces have spaces only in front, so no token reaches over the start of a chunk.
-_CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+#: Runs of letters, single digits or runs of other characters, each with the spaces before it.
+_FINE = re.compile(f"{SPACE}*(?:[^\\W\\d_¹²³]+|\\d|(?:[^\\w{SPACE}]|[_¹²³])+)|{SPACE}+")
+#: Words with the spaces before them.
+_WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
 class PieceEncoder:
@@ -48,6 +48,8 @@ class PieceEncoder:
                 or any(SPACE in p.piece.lstrip(SPACE) for _, p in normal)):
             raise ValueError("not a plain byte-pair model with byte fallback")
         self.ids = {p.piece: i for i, p in normal}
+        # Both patterns cut between characters that no token joins, so chunks encode on their own.
+        self.cut = _FINE if all(map(_FINE.fullmatch, self.ids)) else _WORDS
         self.scores = {p.piece: p.score for _, p in normal}
         self.bytes = [i for i, p in enumerate(spec.pieces) if p.type == p.BYTE]
         self.longest = ahocorasick.Automaton()
@@ -55,7 +57,7 @@ class PieceEncoder:
             self.longest.add_word(piece, piece)
         self.longest.make_automaton()
         self.shorter = WordMemo(self._shorter, 200_000)
-        self.fitting = WordMemo(self._fit, 500_000)
+        self.fitting = WordMemo(self._fit, 500_000)  # by (left, right)
         self.chunks = WordMemo(self._chunk_ids, 400_000)
 
     def merge(self, text: str) -> list[str]:
@@ -71,8 +73,8 @@ class PieceEncoder:
                 return parts
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def _fit(self, pair: str) -> bool:
-        left, _, right = pair.partition(BETWEEN)
+    def _fit(self, pair: tuple[str, str]) -> bool:
+        left, right = pair
         return self.merge(left + right) == ([left, right] if left else [right])
 
     def _shorter(self, piece: str) -> str:
@@ -80,31 +82,30 @@ class PieceEncoder:
         return next((piece[:k] for k in range(len(piece) - 1, 0, -1) if piece[:k] in self.ids),
                     piece[:1] if len(piece) > 1 else "")
 
-    def _longest_from(self, text: str, at: int) -> Iterator[str]:
-        for last, piece in self.longest.iter_long(text, at):
-            yield from text[at:last + 1 - len(piece)]  # characters that no token holds
-            yield piece
-            at = last + 1
-        yield from text[at:]
-
     def split(self, text: str) -> list[str]:
         """The pieces of a text that already has its spaces replaced."""
-        size = len(text)
-        out, at, failed, ahead = [""], 0, 0, self._longest_from(text, 0)
+        size, fitting, shorter, longest = len(text), self.fitting, self.shorter, self.longest.iter_long
+        out, left, at, failed = [], "", 0, 0
+        matches, start, match = None, -1, ""
         while at < size:
-            piece = next(ahead)
-            while failed >> at + len(piece) & 1 or not self.fitting[out[-1] + BETWEEN + piece]:
-                ahead = None
-                piece = self.shorter[piece]
+            if start < at:
+                matches = matches or longest(text, at)
+                last, match = next(matches, (size, SPACE))
+                start = last + 1 - len(match)
+            piece = match if start == at else text[at]  # a character that no token holds
+            while failed >> at + len(piece) & 1 or not fitting[left, piece]:
+                matches, start = None, -1
+                piece = shorter[piece]
                 while not piece:  # nothing fits here: give up the token before
                     failed |= 1 << at
-                    last = out.pop()
-                    at -= len(last)
-                    piece = self.shorter[last]
+                    at -= len(left)
+                    piece = shorter[left]
+                    out.pop()
+                    left = out[-1] if out else ""
             out.append(piece)
+            left = piece
             at += len(piece)
-            ahead = ahead or self._longest_from(text, at)
-        return out[1:]
+        return out
 
     def _chunk_ids(self, chunk: str) -> tuple[int, ...]:
         ids: list[int] = []
@@ -121,7 +122,7 @@ class PieceEncoder:
         self.fitting.trim()
         self.shorter.trim()
         self.chunks.trim()
-        parts = _CHUNK.findall(SPACE + text.replace(" ", SPACE))
+        parts = self.cut.findall(SPACE + text.replace(" ", SPACE))
         return list(chain.from_iterable(map(self.chunks.__getitem__, parts)))
 
 
