@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gravewise.operators import polygons as poly
 from gravewise.plans.dashboards import summarize_cemeteries
+from gravewise.session import materialize, scratch_path
 from gravewise.sources.tables import Tables
 
 
@@ -75,12 +76,17 @@ def _event(tag, d, precision):
                   F.concat(F.lit(f"1 {tag}\n2 DATE "), _gedcom_date(d, precision)))
 
 
+def located_burials(burials, plots, sections, cemeteries) -> DataFrame:
+    """Burials whose plot, section and cemetery exist, with the cemetery's name as ``place``."""
+    return (burials.select("burial_id", "person_id", "plot_id", "interment_date")
+            .join(plots.select("plot_id", "section_id"), "plot_id")
+            .join(sections.select("section_id", "cemetery_id"), "section_id")
+            .join(cemeteries.select("cemetery_id", F.trim("name").alias("place")), "cemetery_id"))
+
+
 def gedcom_records(persons, burials, plots, sections, cemeteries) -> DataFrame:
     """GEDCOM INDI record per live person with at least one fully located burial."""
-    b = (burials.select("burial_id", "person_id", "plot_id", "interment_date")
-         .join(plots.select("plot_id", "section_id"), "plot_id")
-         .join(sections.select("section_id", "cemetery_id"), "section_id")
-         .join(cemeteries.select("cemetery_id", F.trim("name").alias("place")), "cemetery_id"))
+    b = located_burials(burials, plots, sections, cemeteries)
     per_person = (b.groupBy("person_id")
                   .agg(F.sort_array(F.collect_list(F.struct(
                       F.col("interment_date").isNull().alias("k0"),
@@ -98,34 +104,91 @@ def gedcom_records(persons, burials, plots, sections, cemeteries) -> DataFrame:
         _event("DEAT", F.col("death_date"), F.col("death_date_precision")))
     buri = F.transform("bur", lambda x: F.concat(F.lit("1 BURI\n2 PLAC "), x["place"]))
     record = F.array_join(F.concat(F.filter(lines, lambda x: x.isNotNull()), buri), "\n")
-    return p.select("person_id", record.alias("record"), F.size("bur").cast("long").alias("n_burials"),
+    return p.select("person_id", "gender", record.alias("record"), F.size("bur").cast("long").alias("n_burials"),
                     F.col("bur")[0]["cemetery_id"].alias("cemetery_id"))
 
 
 def gedcom_export(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return gedcom_records(t.persons, t.burials, t.plots, t.sections, t.cemeteries) \
-        .drop("cemetery_id")
+        .drop("cemetery_id", "gender")
 
 
 GEDCOM_HEADER = "0 HEAD\n1 SOUR gravewise\n1 GEDC\n2 VERS 5.5.1\n2 FORM LINEAGE-LINKED\n1 CHAR UTF-8"
 GEDCOM_TRAILER = "0 TRLR"
 
 
-def family_records(links: DataFrame, people: DataFrame) -> DataFrame:
-    """FAM records from spouse and parent-child links between exported persons."""
-    kinds = F.lower(F.trim("relationship_type"))
-    lk = (links.filter(kinds.isin("spouse", "parent_child"))
-          .join(people.select(F.col("person_id").alias("person_a_id"), "cemetery_id", "part"),
-                "person_a_id")
-          .join(people.select(F.col("person_id").alias("person_b_id")), "person_b_id"))
-    a = F.concat(F.lit("@I"), F.col("person_a_id").cast("string"), F.lit("@"))
-    b = F.concat(F.lit("@I"), F.col("person_b_id").cast("string"), F.lit("@"))
-    body = F.when(kinds == "spouse", F.concat(F.lit("1 HUSB "), a, F.lit("\n1 WIFE "), b)) \
-        .otherwise(F.concat(F.lit("1 HUSB "), a, F.lit("\n1 CHIL "), b))
-    return lk.select("cemetery_id", "part",
-                     F.concat(F.lit("0 @F"), F.col("link_id").cast("string"),
-                              F.lit("@ FAM\n"), body).alias("record"))
+def families(people: DataFrame, links: DataFrame) -> DataFrame:
+    """(husband_id, wife_id, children): couples and lone parents among ``people``.
+
+    ``people`` has person_id and gender.  Spouses and parents of a common child
+    are couples; a child with one known parent belongs to that parent's own
+    family.  The husband is the one that ranks first by gender (M, others, F),
+    then by id; a lone parent is the wife if F.  Links to others or to oneself
+    don't count.
+    """
+    sex = F.upper("gender")
+    rank = F.when(sex == "M", 0).when(sex == "F", 2).otherwise(1)
+    who = people.select("person_id", F.struct(rank.alias("rank"), F.col("person_id").alias("id")).alias("who"))
+    ends = (links.select(F.lower(F.trim("relationship_type")).alias("kind"), "person_a_id", "person_b_id")
+            .filter(F.col("kind").isin("spouse", "parent_child") & (F.col("person_a_id") != F.col("person_b_id")))
+            .join(who.toDF("person_a_id", "a"), "person_a_id")
+            .join(who.toDF("person_b_id", "b"), "person_b_id"))
+
+    def with_later(one, i):
+        return F.transform(F.slice("parents", i + 2, F.size("parents")),
+                           lambda two: F.struct(one.alias("one"), two.alias("two")))
+
+    nobody = F.lit(None).cast("struct<rank:int,id:bigint>")
+    alone = F.array(F.struct(F.col("parents")[0].alias("one"), nobody.alias("two")))
+    born = (ends.filter("kind = 'parent_child'").groupBy(F.col("person_b_id").alias("child"))
+            .agg(F.array_sort(F.collect_set("a")).alias("parents"))
+            .select("child", F.explode(F.when(F.size("parents") == 1, alone)
+                                       .otherwise(F.flatten(F.transform("parents", with_later)))).alias("pair"))
+            .select("pair.one", "pair.two", "child"))
+    married = ends.filter("kind = 'spouse'").select(
+        F.least("a", "b").alias("one"), F.greatest("a", "b").alias("two"), F.lit(None).cast("long").alias("child"))
+    lone_mother = F.col("two").isNull() & (F.col("one.rank") == 2)
+    return (born.unionByName(married).groupBy("one", "two")
+            .agg(F.array_sort(F.collect_set("child")).alias("children"))
+            .select(F.when(~lone_mother, F.col("one.id")).alias("husband_id"),
+                    F.when(lone_mother, F.col("one.id")).otherwise(F.col("two.id")).alias("wife_id"),
+                    "children"))
+
+
+def gedcom_families(spark: SparkSession, root: str) -> DataFrame:
+    """Families of the persons that the GEDCOM export holds."""
+    t = Tables(spark, root)
+    people = (t.persons.filter("merge_into_id is null and deleted_at is null").select("person_id", "gender")
+              .join(located_burials(t.burials, t.plots, t.sections, t.cemeteries), "person_id", "left_semi"))
+    return families(people, t.genealogy_links)
+
+
+GEDCOM_FAMILIES_SQL = """
+with e as (
+  select person_id as id, case upper(gender) when 'M' then 0 when 'F' then 2 else 1 end as r
+  from persons where merge_into_id is null and deleted_at is null and person_id in (
+    select b.person_id from burials b join plots using (plot_id) join sections s using (section_id)
+    join cemeteries c on c.cemetery_id = s.cemetery_id)),
+l as (
+  select distinct lower(trim(relationship_type)) as kind, a.id as a, a.r as ar, b.id as b, b.r as br
+  from genealogy_links join e a on a.id = person_a_id join e b on b.id = person_b_id where a.id <> b.id),
+pc as (select * from l where kind = 'parent_child'),
+f as (
+  select x.a, x.ar, y.a as b, x.b as child from pc x join pc y on x.b = y.b
+  where x.ar < y.ar or (x.ar = y.ar and x.a < y.a)
+  union all select a, ar, null, b from pc x where not exists (select 1 from pc y where y.b = x.b and y.a <> x.a)
+  union all select a, ar, b, null from l where kind = 'spouse' and (ar < br or (ar = br and a < b))
+  union all select b, br, a, null from l where kind = 'spouse' and not (ar < br or (ar = br and a < b)))
+select case when b is not null or ar < 2 then a end as husband_id, case when b is null and ar = 2 then a else b end as wife_id,
+  coalesce(list_sort(list(distinct child) filter (where child is not null)), []) as children
+from f group by a, ar, b
+"""
+
+
+def _pointer(letter: str, *ids) -> "F.Column":
+    return F.concat(F.lit(f"@{letter}"), F.concat_ws("-", *(F.coalesce(F.col(i), F.lit(0)).cast("string") for i in ids)),
+                    F.lit("@"))
 
 
 def write_gedcom(t: Tables, path: str, files_per_cemetery: int = 4) -> None:
@@ -134,27 +197,45 @@ def write_gedcom(t: Tables, path: str, files_per_cemetery: int = 4) -> None:
     Each cemetery is split into ``files_per_cemetery`` files by a hash of the
     person id, so a very large cemetery is written by several tasks.  Files
     land in ``cemetery_id=<id>/part=<n>/``; every file is a complete document:
-    header, INDI records, FAM records of its persons, trailer.
+    header, INDI records, FAM records, trailer.  A family is in the file of its
+    husband, or else its wife.  Members from other files are repeated there, so
+    that every pointer leads to a record of the same file; a person's record
+    names the families of the file it is in.
     """
-    n = F.lit(files_per_cemetery)
-    recs = (gedcom_records(t.persons, t.burials, t.plots, t.sections, t.cemeteries)
-            .withColumn("part", F.pmod(F.xxhash64("person_id"), n)))
-    fams = family_records(t.genealogy_links, recs.select("person_id", "cemetery_id", "part"))
-    files = recs.select("cemetery_id", "part").distinct()
-    parts = (files.select("cemetery_id", "part", F.lit(0).alias("k"),
-                          F.lit(0).cast("long").alias("id"), F.lit(GEDCOM_HEADER).alias("value"))
-             .unionByName(recs.select("cemetery_id", "part", F.lit(1).alias("k"),
-                                      F.col("person_id").alias("id"),
-                                      F.col("record").alias("value")))
-             .unionByName(fams.select("cemetery_id", "part", F.lit(2).alias("k"),
-                                      F.lit(0).cast("long").alias("id"),
-                                      F.col("record").alias("value")))
-             .unionByName(files.select("cemetery_id", "part", F.lit(3).alias("k"),
-                                       F.lit(0).cast("long").alias("id"),
-                                       F.lit(GEDCOM_TRAILER).alias("value"))))
-    (parts.repartition("cemetery_id", "part").sortWithinPartitions("cemetery_id", "part", "k", "id")
-     .select("cemetery_id", "part", "value")
-     .write.mode("overwrite").partitionBy("cemetery_id", "part").text(path))
+    file = ["cemetery_id", "part"]
+    people = (gedcom_records(t.persons, t.burials, t.plots, t.sections, t.cemeteries)
+              .withColumn("part", F.pmod(F.xxhash64("person_id"), F.lit(files_per_cemetery)))
+              .transform(materialize))
+    homes = people.select(F.col("person_id").alias("home"), *file)
+    fams = (families(people, t.genealogy_links).withColumn("home", F.coalesce("husband_id", "wife_id"))
+            .join(homes, "home").withColumn("family", _pointer("F", "husband_id", "wife_id"))
+            .transform(materialize))
+
+    def parent(column):
+        return F.struct(F.col(column).alias("person_id"), F.lit("1 FAMS ").alias("tag"))
+
+    members = F.concat(F.array(parent("husband_id"), parent("wife_id")),
+                       F.transform("children", lambda c: F.struct(c.alias("person_id"), F.lit("1 FAMC ").alias("tag"))))
+    named = (fams.select(*file, "family", F.explode(members).alias("m")).filter("m.person_id is not null")
+             .select(*file, "m.person_id", F.concat("m.tag", "family").alias("line")))
+    individuals = (people.select(*file, "person_id", F.lit(None).cast("string").alias("line")).unionByName(named)
+                   .groupBy(*file, "person_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
+                   .join(people.select("person_id", "record"), "person_id")
+                   .select(*file, F.lit(1).alias("k"), F.col("person_id").alias("id"),
+                           F.concat_ws("\n", "record", "lines").alias("value")))
+    fam_lines = F.concat_ws(
+        "\n", F.concat(F.lit("0 "), "family", F.lit(" FAM")),
+        F.when(F.col("husband_id").isNotNull(), F.concat(F.lit("1 HUSB "), _pointer("I", "husband_id"))),
+        F.when(F.col("wife_id").isNotNull(), F.concat(F.lit("1 WIFE "), _pointer("I", "wife_id"))),
+        F.transform("children", lambda c: F.concat(F.lit("1 CHIL @I"), c.cast("string"), F.lit("@"))))
+    files = people.select(*file).distinct()
+    parts = individuals.unionByName(fams.select(*file, F.lit(2).alias("k"), F.col("home").alias("id"),
+                                                fam_lines.alias("value")))
+    for k, text in ((0, GEDCOM_HEADER), (3, GEDCOM_TRAILER)):
+        parts = parts.unionByName(files.select(*file, F.lit(k).alias("k"), F.lit(0).cast("long").alias("id"),
+                                               F.lit(text).alias("value")))
+    (parts.repartition(*file).sortWithinPartitions(*file, "k", "id", "value").select(*file, "value")
+     .write.mode("overwrite").partitionBy(*file).text(path))
 
 
 def refresh_summary_table(spark: SparkSession, root: str, base_path: str,
@@ -179,7 +260,6 @@ def refresh_summary_table(spark: SparkSession, root: str, base_path: str,
 
 
 def cemetery_summary_refresh(spark: SparkSession, root: str) -> DataFrame:
-    from gravewise.session import scratch_path
     return refresh_summary_table(spark, root, scratch_path(spark, "cemetery_summary"))
 
 

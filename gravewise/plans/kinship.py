@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gravewise.functions.text import collapse_spaces
 from gravewise.operators.graph import connected_components, follow_pointers, reachable_within
 from gravewise.plans.records import plot_cemetery
+from gravewise.session import materialize
 from gravewise.sources.tables import Tables
 
 
@@ -107,6 +109,58 @@ def merge_canonical(spark: SparkSession, root: str) -> DataFrame:
     return merge_resolution(Tables(spark, root).persons)
 
 
+def person_profiles(persons: DataFrame, burials: DataFrame, links: DataFrame) -> DataFrame:
+    """What all records merged into a surviving person say about that person.
+
+    Counts the records, burials and relatives and lists the distinct names.
+    Records whose merge chain leads nowhere count for nobody; links among the
+    records of one person don't make a relative.
+    """
+    owner = (merge_resolution(persons).filter(F.col("canonical_id").isNotNull())
+             .select("person_id", F.col("canonical_id").alias("owner")).transform(materialize))
+    survivors = persons.filter("merge_into_id is null and deleted_at is null").select(F.col("person_id").alias("owner"))
+    name = F.concat_ws(" ", *(F.nullif(collapse_spaces(c), F.lit("")) for c in ("given_names", "family_name")))
+    records = (persons.select("person_id", F.nullif(name, F.lit("")).alias("name")).join(owner, "person_id")
+               .groupBy("owner").agg(F.count("*").alias("n_records"), F.array_sort(F.collect_set("name")).alias("names")))
+    buried = burials.select("person_id").join(owner, "person_id").groupBy("owner").agg(F.count("*").alias("n_burials"))
+    ends = (links.select("person_a_id", "person_b_id")
+            .join(owner.toDF("person_a_id", "a"), "person_a_id").join(owner.toDF("person_b_id", "b"), "person_b_id")
+            .filter("a != b").select(F.explode(F.array(F.struct(F.col("a").alias("owner"), F.col("b").alias("other")),
+                                                       F.struct(F.col("b").alias("owner"), F.col("a").alias("other"))))
+                                     .alias("e")).select("e.*").distinct())
+    related = (ends.join(survivors.toDF("other"), "other", "left_semi")
+               .groupBy("owner").agg(F.count("*").alias("n_relatives")))
+    return (survivors.join(records, "owner").join(buried, "owner", "left").join(related, "owner", "left")
+            .select(F.col("owner").alias("person_id"), "n_records", "names",
+                    *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_burials", "n_relatives"))))
+
+
+def merged_person_profiles(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return person_profiles(t.persons, t.burials, t.genealogy_links)
+
+
+MERGED_PERSON_PROFILES_SQL = r"""
+with recursive chain(person_id, owner) as (
+  select person_id, person_id from persons where merge_into_id is null
+  union all select p.person_id, c.owner from persons p join chain c on p.merge_into_id = c.person_id),
+s as (select person_id from persons where merge_into_id is null and deleted_at is null),
+parts as (
+  select person_id, trim(regexp_replace(coalesce(given_names, ''), '\s+', ' ', 'g')) as g,
+         trim(regexp_replace(coalesce(family_name, ''), '\s+', ' ', 'g')) as f from persons),
+n as (select owner, count(*) as n_records,
+        coalesce(list_sort(list(distinct trim(g || ' ' || f)) filter (where g || f <> '')), []) as names
+      from chain join parts using (person_id) group by owner),
+b as (select owner, count(*) as n from burials join chain using (person_id) group by owner),
+l as (select a.owner as a, b.owner as b from genealogy_links
+      join chain a on a.person_id = person_a_id join chain b on b.person_id = person_b_id where a.owner <> b.owner),
+r as (select a, count(distinct b) as n from (select a, b from l union all select b, a from l)
+      where b in (select person_id from s) group by a)
+select s.person_id, n_records, names, coalesce(b.n, 0) as n_burials, coalesce(r.n, 0) as n_relatives
+from s join n on n.owner = s.person_id left join b on b.owner = s.person_id left join r on r.a = s.person_id
+"""
+
+
 def co_buried_pairs(burials: DataFrame, links: DataFrame) -> DataFrame:
     """Unordered pairs of persons sharing a plot and not linked in either order."""
     bp = burials.select("plot_id", "person_id").distinct()

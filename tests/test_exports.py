@@ -152,7 +152,7 @@ def test_gedcom_files_are_complete_documents(spark, sf_small, tmp_path):
     from gravewise.sources.tables import Tables
     out = str(tmp_path / "ged")
     exports.write_gedcom(Tables(spark, sf_small), out, files_per_cemetery=3)
-    n_indi = 0
+    people, families = set(), set()
     files = [os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs if f.startswith("part-")]
     for f in files:
         text = open(f, encoding="utf-8").read()
@@ -161,5 +161,29 @@ def test_gedcom_files_are_complete_documents(spark, sf_small, tmp_path):
         lines = text.rstrip("\n").split("\n")
         assert lines[0] == "0 HEAD" and lines[-1] == "0 TRLR"
         assert sum(1 for x in lines if x == "0 HEAD") == 1
-        n_indi += sum(1 for x in lines if x.endswith("@ INDI"))
-    assert n_indi == exports.gedcom_export(spark, sf_small).count()
+        defined = [x.split(" ")[1] for x in lines if x.endswith(("@ INDI", "@ FAM"))]
+        assert len(defined) == len(set(defined))
+        uses = [x.split(" ")[2] for x in lines if x.startswith(("1 HUSB", "1 WIFE", "1 CHIL", "1 FAMS", "1 FAMC"))]
+        assert set(uses) <= set(defined)
+        assert sum(u.startswith("@I") for u in uses) == sum(u.startswith("@F") for u in uses)
+        people |= {x for x in defined if x.startswith("@I")}
+        families |= {x for x in defined if x.startswith("@F")}
+    assert len(people) == exports.gedcom_export(spark, sf_small).count()
+    assert len(families) == exports.gedcom_families(spark, sf_small).count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_families_equal_sql(spark, folder):
+    root = data_dir(folder)
+    assert_same(exports.gedcom_families(spark, root), duck(root), exports.GEDCOM_FAMILIES_SQL)
+
+
+def test_families_by_hand(spark):
+    people = spark.createDataFrame([(1, "F"), (2, "m"), (3, None), (4, "F"), (5, "X"), (6, "M")],
+                                   "person_id long, gender string")
+    links = spark.createDataFrame(
+        [(1, 3, "parent_child"), (2, 3, " Parent_Child"), (2, 3, "parent_child"), (1, 4, "parent_child"),
+         (5, 4, "spouse"), (4, 5, "spouse"), (6, 6, "spouse"), (6, 99, "parent_child"), (6, 1, "sibling")],
+        "person_a_id long, person_b_id long, relationship_type string")
+    got = {(r.husband_id, r.wife_id, tuple(r.children)) for r in exports.families(people, links).collect()}
+    assert got == {(2, 1, (3,)), (None, 1, (4,)), (5, 4, ())}

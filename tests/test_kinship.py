@@ -9,6 +9,7 @@ CASES = {
     "kinship_paths": (kinship.kinship_paths, kinship.KINSHIP_PATHS_SQL),
     "family_components": (kinship.family_components, kinship.FAMILY_COMPONENTS_SQL),
     "same_plot_relations": (kinship.same_plot_relations, kinship.SAME_PLOT_RELATIONS_SQL),
+    "merged_person_profiles": (kinship.merged_person_profiles, kinship.MERGED_PERSON_PROFILES_SQL),
 }
 
 
