@@ -89,7 +89,7 @@ def ring_bbox(ring) -> tuple[Column, Column, Column, Column]:
     return (F.array_min(lats), F.array_max(lats), F.array_min(lngs), F.array_max(lngs))
 
 
-def cover_cells(ring, cell_deg: float) -> Column:
+def cover_cells(ring, cell_deg: Column) -> Column:
     """Array of (cy, cx) grid cells covering the ring's bounding box."""
     lat_lo, lat_hi, lng_lo, lng_hi = ring_bbox(ring)
     cy_lo = F.floor(lat_lo / cell_deg).cast("long")
@@ -110,18 +110,25 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, point_id: str,
 
     Polygons are exploded into the grid cells of their bounding box, points are
     placed in their own cell, the two meet in an equi-join on the cell, and only
-    those candidate pairs run the ray-casting test.
+    those candidate pairs run the ray-casting test.  Cells of ``cell_deg`` grow
+    fourfold until a polygon is at most 16 cells high and wide; a point has one
+    cell for each size in use, of which there are nine at most.
     """
     polys = (polygons.filter(F.col(ring_col).isNotNull() & (F.size(ring_col) >= 3)
                              & ~has_invalid_vertex(ring_col))
-             .select(polygon_id, F.col(ring_col).alias("_ring"))
-             .withColumn("_cell", F.explode(cover_cells("_ring", cell_deg)))
-             .select(polygon_id, "_ring", F.col("_cell.cy").alias("_cy"),
+             .select(polygon_id, F.col(ring_col).alias("_ring")))
+    lat_lo, lat_hi, lng_lo, lng_hi = ring_bbox("_ring")
+    extent = F.greatest(lat_hi - lat_lo, lng_hi - lng_lo) / (16 * cell_deg)
+    polys = polys.withColumn("_size", F.when(extent <= 1, 0).otherwise(F.ceil(F.log(4.0, extent))).cast("int"))
+    sizes = [r[0] for r in polys.select("_size").distinct().collect()]
+    width = F.lit(cell_deg) * F.pow(F.lit(4.0), F.col("_size"))
+    polys = (polys.withColumn("_cell", F.explode(cover_cells("_ring", width)))
+             .select(polygon_id, "_ring", "_size", F.col("_cell.cy").alias("_cy"),
                      F.col("_cell.cx").alias("_cx")))
     pts = (points.filter(F.col(lat).isNotNull() & F.col(lng).isNotNull())
-           .select(point_id, lat, lng,
-                   F.floor(F.col(lat) / cell_deg).cast("long").alias("_cy"),
-                   F.floor(F.col(lng) / cell_deg).cast("long").alias("_cx")))
-    return (pts.join(polys, ["_cy", "_cx"])
+           .select(point_id, lat, lng, F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")).alias("_size"))
+           .withColumns({"_cy": F.floor(F.col(lat) / width).cast("long"),
+                         "_cx": F.floor(F.col(lng) / width).cast("long")}))
+    return (pts.join(polys, ["_size", "_cy", "_cx"])
             .filter(contains_point("_ring", lat, lng))
             .select(point_id, polygon_id))

@@ -211,9 +211,7 @@ from burials group by person_id, plot_id having count(*) >= 2
 def ocr_summary(headstones: DataFrame) -> DataFrame:
     """Confidence statistics per (material, condition), with the exact lower median.
 
-    The median is found without holding a group in memory: values are first
-    counted per distinct value (a map-side combined aggregate), then a running
-    count over the distinct values of a group finds the value at rank ceil(m/2).
+    The median is found without holding or sorting a whole group.
     """
     h = headstones.select(F.lower(F.trim("material")).alias("material"),
                           F.lower(F.trim("condition")).alias("condition"),
@@ -232,15 +230,27 @@ def ocr_summary(headstones: DataFrame) -> DataFrame:
 
 
 def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float,
-                   name: str) -> DataFrame:
-    """Exact value at rank ceil(q * m) of each group, via distinct-value counts."""
+                   name: str, step: float = 1 / 4096) -> DataFrame:
+    """Exact value at rank ceil(q * m) of each group.
+
+    Values are counted per interval of width ``step`` first; only the distinct
+    values of the interval that holds the rank are then put in order.
+    """
     from pyspark.sql import Window
-    counts = df.groupBy(*keys, value).agg(F.count("*").alias("_k"))
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = (counts.withColumn("_cum", F.sum("_k").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("_m", F.sum("_k").over(Window.partitionBy(*keys))))
-    target = F.ceil(F.col("_m") * F.lit(q))
-    return (ranked.filter((F.col("_cum") >= target) & (F.col("_cum") - F.col("_k") < target))
+    counts = (df.groupBy(*keys, value).agg(F.count("*").alias("_k"))
+              .withColumn("_step", F.floor(F.col(value) / step)))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    steps = (counts.groupBy(*keys, "_step").agg(F.sum("_k").alias("_n"))
+             .withColumns({"_before": F.coalesce(F.sum("_n").over(before), F.lit(0)),
+                           "_target": F.ceil(F.sum("_n").over(group) * F.lit(q))})
+             .filter((F.col("_before") < F.col("_target")) & (F.col("_before") + F.col("_n") >= F.col("_target"))))
+    steps = steps.select("_before", "_target", *(F.col(c).alias(f"of_{c}") for c in [*keys, "_step"]))
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in [*keys, "_step"]]
+    upto = group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return (counts.join(steps, same)
+            .withColumn("_upto", F.col("_before") + F.sum("_k").over(upto))
+            .filter((F.col("_upto") >= F.col("_target")) & (F.col("_upto") - F.col("_k") < F.col("_target")))
             .select(*keys, F.col(value).alias(name)))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gravewise.functions.text import normalize_name, tokens, trigrams
 from gravewise.operators.ranking import global_row_number
 from gravewise.plans.records import best_coordinates
+from gravewise.session import materialize
 from gravewise.sources.tables import Tables
 
 DEFAULT_NAME_QUERY = "Falcor"
@@ -16,63 +17,50 @@ DEFAULT_TEXT_QUERY = "corporal navy"
 VARIANT_WEIGHT = {"name": 1.0, "maiden": 1.2, "aka": 1.2}
 
 
-def name_variants(persons: DataFrame) -> DataFrame:
-    """(person_id, variant, weight): given+family, given+maiden and each alias.
+def name_variants() -> Column:
+    """Array of (variant, weight) of a person: given+family, given+maiden and each alias.
 
     Null parts count as empty text; variants empty after normalising are dropped.
     """
-    live = persons.filter(F.col("merge_into_id").isNull() & F.col("deleted_at").isNull())
+    def v(text: Column, kind: str) -> Column:
+        return F.struct(normalize_name(text).alias("variant"), F.lit(VARIANT_WEIGHT[kind]).alias("weight"))
+
+    def full(last: str) -> Column:
+        return F.concat(F.coalesce("given_names", F.lit("")), F.lit(" "), F.coalesce(last, F.lit("")))
 
-    def v(text: Column, w: float) -> Column:
-        return F.array(F.struct(normalize_name(text).alias("variant"), F.lit(w).alias("weight")))
-
-    given = F.coalesce(F.col("given_names"), F.lit(""))
-    variants = F.concat(
-        v(F.concat(given, F.lit(" "), F.coalesce(F.col("family_name"), F.lit(""))),
-          VARIANT_WEIGHT["name"]),
-        v(F.concat(given, F.lit(" "), F.coalesce(F.col("maiden_name"), F.lit(""))),
-          VARIANT_WEIGHT["maiden"]),
-        F.transform(F.coalesce(F.col("aka"), F.array().cast("array<string>")),
-                    lambda a: F.struct(normalize_name(F.coalesce(a, F.lit(""))).alias("variant"),
-                                       F.lit(VARIANT_WEIGHT["aka"]).alias("weight"))))
-    # The same text reached twice (an alias repeating the name) is one variant
-    # carrying its highest weight.
-    return (live.select("person_id", F.explode(variants).alias("v"))
-            .select("person_id", "v.variant", "v.weight")
-            .filter(F.col("variant") != "")
-            .groupBy("person_id", "variant").agg(F.max("weight").alias("weight")))
+    aliases = F.transform(F.coalesce("aka", F.array().cast("array<string>")),
+                          lambda a: v(F.coalesce(a, F.lit("")), "aka"))
+    return F.filter(F.concat(F.array(v(full("family_name"), "name"), v(full("maiden_name"), "maiden")), aliases),
+                    lambda x: x["variant"] != "")
 
 
 def rank_names(persons: DataFrame, query: str, k: int = 20) -> DataFrame:
     """Top k live persons by best weighted trigram Jaccard against the query.
 
-    Variant grams are exploded and joined with the query's grams (a list whose
-    size is bounded by the query text, so it is broadcast); only variants that
-    share a gram are scored, and the top k come from a per-partition top-k.
+    A person's variants are scored within its row, so nothing is shuffled but
+    the top k of each partition.  Of equal scores the first variant counts.
     """
+    from pyspark.sql import Window
     spark = persons.sparkSession
     qn = " ".join(query.split()).lower()
     if not qn:
         return spark.createDataFrame([], "rank int, person_id long, score double, best_variant string")
-    q = spark.createDataFrame([(qn,)], "q string").select(F.explode(trigrams(F.col("q"))).alias("gram"))
-    n_q = q.count()
-    v = name_variants(persons).withColumn("grams", trigrams(F.col("variant")))
-    shared = (v.select("person_id", "variant", "weight", F.size("grams").alias("n_v"),
-                       F.explode("grams").alias("gram"))
-              .join(F.broadcast(q), "gram")
-              .groupBy("person_id", "variant", "weight", "n_v")
-              .agg(F.count("*").alias("n_s")))
-    scored = shared.select(
-        "person_id", "variant",
-        (F.col("n_s") / (F.col("n_v") + F.lit(n_q) - F.col("n_s")) * F.col("weight")).alias("s"))
-    best = (scored.groupBy("person_id")
-            .agg(F.min_by(F.struct("s", "variant"), F.struct(F.negate("s"), "variant")).alias("b"))
-            .select("person_id", F.col("b.s").alias("score"), F.col("b.variant").alias("best_variant"))
-            .filter(F.col("score") > 0))
-    top = best.orderBy(F.desc("score"), "person_id").limit(k)
-    from pyspark.sql import Window
-    return top.select(F.row_number().over(Window.orderBy(F.desc("score"), "person_id"))
-                      .cast("int").alias("rank"), "person_id", "score", "best_variant")
+    grams = sorted({qn[i:i + 3] for i in range(max(len(qn) - 2, 1))})
+    wanted = F.array(*map(F.lit, grams))
+    live = persons.filter(F.col("merge_into_id").isNull() & F.col("deleted_at").isNull())
+    shared = F.transform(F.transform(name_variants(), lambda v: F.struct(
+        v["variant"].alias("variant"), v["weight"].alias("weight"), trigrams(v["variant"]).alias("grams"))),
+        lambda v: F.struct(v["variant"].alias("variant"), v["weight"].alias("weight"), F.size(v["grams"]).alias("n"),
+                           F.size(F.array_intersect(v["grams"], wanted)).alias("both")))
+    scored = F.transform(shared, lambda v: F.struct(
+        F.negate(v["both"] / (v["n"] + F.lit(len(grams)) - v["both"]) * v["weight"]).alias("minus"),
+        v["variant"].alias("variant")))
+    order = [F.desc("score"), "person_id"]
+    top = (live.select("person_id", F.array_min(scored).alias("b"))
+           .select("person_id", F.negate("b.minus").alias("score"), F.col("b.variant").alias("best_variant"))
+           .filter(F.col("score") > 0).orderBy(*order).limit(k))
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "person_id", "score", "best_variant")
 
 
 def name_search(spark: SparkSession, root: str, query: str = DEFAULT_NAME_QUERY,
@@ -81,9 +69,10 @@ def name_search(spark: SparkSession, root: str, query: str = DEFAULT_NAME_QUERY,
 
 
 def find_graves(t: Tables, query: str, k: int = 20) -> DataFrame:
-    ranked = rank_names(t.persons, query, k)
-    locs = best_coordinates(t.burials, t.headstones, t.plots, t.sections, t.cemeteries)
-    b = t.burials.select("burial_id", "person_id").join(locs, "burial_id")
+    ranked = rank_names(t.persons, query, k).transform(materialize)
+    theirs = t.burials.join(F.broadcast(ranked.select("person_id")), "person_id", "left_semi")
+    locs = best_coordinates(theirs, t.headstones, t.plots, t.sections, t.cemeteries)
+    b = theirs.select("burial_id", "person_id").join(locs, "burial_id")
     return (ranked.join(b, "person_id", "left")
             .select("rank", "person_id", "score", "burial_id", "cemetery_id", "lat", "lng",
                     "source"))
