@@ -9,8 +9,11 @@ per letter wins.  Phrases end with the word, so words that repeat are parsed onc
 
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +23,7 @@ from gravewise.llm.batches import WordMemo, map_rows, read_table, small_side
 from gravewise.session import ship_package
 
 UNDETERMINED = "und"
-#: Labelled texts sampled for each language, about, and the longest text that is sampled.
+#: Labelled texts sampled for each language, about, and the characters of different words taken from each, at most.
 SAMPLE_TEXTS, SAMPLE_CHARS = 300, 20_000
 #: Characters of different words from which a language's automaton is built, at most.
 AUTOMATON_CHARS = 40_000
@@ -110,24 +113,40 @@ class LanguageModel:
         return rates[0][1], 1.0 if len(rates) == 1 else 1 - rates[0][0] / rates[1][0]
 
 
+def draw_words(text: str, seed: int) -> str:
+    """Different words from all over a text, up to ``SAMPLE_CHARS`` characters.
+
+    They come in the order in which words picked at random from the text would
+    first appear, so frequent words tend to be early.
+    """
+    counts = Counter(_WORD.findall(text.lower()))
+    rng = random.Random(seed)
+    return " ".join(sorted(counts, key=lambda w: rng.expovariate(counts[w])))[:SAMPLE_CHARS]
+
+
 def sample_words(labelled: DataFrame, text: str = "text", lang: str = "lang",
                  key: str = "doc_id") -> dict[str, str]:
     """Language to labelled words, from a hash-random sample of a bounded size.
 
-    Of every language about ``SAMPLE_TEXTS`` texts of up to ``SAMPLE_CHARS``
-    characters reach the driver (all, if there are fewer).
+    Of every language about ``SAMPLE_TEXTS`` texts of any length are drawn (all, if
+    there are fewer); up to ``SAMPLE_CHARS`` characters of each reach the driver.
+    The texts take turns in giving words, so that a long one doesn't crowd out others.
     """
-    rows = (labelled.select(F.col(lang).alias("lang"), F.lower(text).alias("text"),
-                            F.xxhash64(key, text).alias("random"))
-            .filter(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS)))
+    rows = (labelled.select(F.xxhash64(key, text).alias("random"), F.col(lang).alias("lang"),
+                            F.col(text).alias("text"))
+            .filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
     sizes = small_side(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
     drawn = (rows.join(sizes, "lang")
              .filter(F.pmod("random", F.lit(1 << 30)) * F.col("n") < (1 << 30) * SAMPLE_TEXTS)
-             .orderBy("random", "lang").select("lang", "text").collect())
-    found: dict[str, dict[str, None]] = {}
-    for row in drawn:
-        found.setdefault(row["lang"], {}).update(dict.fromkeys(_WORD.findall(row["text"])))
-    return {x: f" {' '.join(w)} "[:AUTOMATON_CHARS] for x, w in found.items() if w}
+             .select("random", "lang", "text"))
+    words = map_rows(drawn, lambda: lambda seed, lang, text: (seed, lang, draw_words(text, seed)),
+                     "random long, lang string, words string",
+                     pa.schema([("random", pa.int64()), ("lang", pa.string()), ("words", pa.string())]))
+    found: dict[str, list[list[str]]] = {}
+    for row in sorted(words.collect()):
+        found.setdefault(row["lang"], []).append(row["words"].split())
+    return {x: f" {' '.join(dict.fromkeys(w for turn in zip_longest(*texts) for w in turn if w))} "[:AUTOMATON_CHARS]
+            for x, texts in found.items()}
 
 
 def identify_languages(docs: DataFrame, words: dict[str, str], text: str = "text",
@@ -150,14 +169,20 @@ def identify_languages(docs: DataFrame, words: dict[str, str], text: str = "text
 
 
 def keep_identified(docs: DataFrame, words: dict[str, str], text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose language can be told, all columns as they were."""
+    """The rows of ``docs`` whose language can be told, all columns as they were.
+
+    Without ``words`` no language can be told from another; every text with a letter stays.
+    """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LanguageModel(shared.value)
+        told = lambda value: model.predict(value)[0] != UNDETERMINED
+        if not model.languages:
+            told = lambda value: any(map(str.isalpha, value or ""))
         for batch in batches:
-            known = [model.predict(value.as_py())[0] != UNDETERMINED for value in batch.column(text)]
+            known = [told(value.as_py()) for value in batch.column(text)]
             yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
