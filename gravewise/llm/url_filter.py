@@ -1,8 +1,8 @@
 """URL filters: written rules, and association rules mined from what they decided.
 
 The longest written rule that fits a URL decides it.  The URLs decided so are
-labels: FP-growth finds combinations of URL tokens that go with blocking, and
-those with enough support and confidence judge the URLs that no rule covers.
+labels: FP-growth finds combinations of tokens that blocked URLs share, and those
+that are rare enough in allowed URLs judge the URLs that no rule covers.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravewise.llm.batches import read_table, small_side
+from gravewise.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -33,8 +34,8 @@ RULES = (
     UrlRule(BLOCK, "com", "/de/"),
 )
 
-#: Token combinations count from this share of the labelled URLs, and from this share of blocked ones among them.
-MIN_SUPPORT, MIN_CONFIDENCE = 0.05, 0.8
+#: Token combinations count from this number of blocked URLs, and from this share of blocked ones among all with them.
+MIN_SUPPORT, MIN_CONFIDENCE = 5, 0.8
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -65,30 +66,50 @@ def url_tokens(host: str = "host", path: str = "path") -> F.Column:
                                      words(F.lower(path))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
+def containing(urls: DataFrame, found: DataFrame) -> DataFrame:
+    """Each row of ``urls`` (with _tokens) with each row of ``found`` (with tokens, rarest) that is in it."""
+    return (urls.withColumn("rarest", F.explode("_tokens")).join(found, "rarest")
+            .filter(F.size(F.array_except("tokens", "_tokens")) == 0))
+
+
+def mine_rules(labelled: DataFrame, min_support: int = MIN_SUPPORT,
                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """(tokens, rarest, confidence, support): token combinations that go with blocked URLs.
 
-    ``labelled`` has tokens and verdict.  A combination is dropped if a part of it
-    is as sure.  ``rarest`` is its least frequent token, by which it is looked up.
+    ``labelled`` has tokens and verdict.  ``support`` is the number of blocked URLs
+    with the combination, so allowed URLs only count for the confidence.  A
+    combination is dropped if a part of it is sure enough, as that part finds the
+    same URLs.  ``rarest`` is its least frequent token, by which it is looked up.
     """
-    blocked = "=" + BLOCK  # no token has an equals sign
-    items = labelled.select(F.when(F.col("verdict") == BLOCK, F.array_append("tokens", F.lit(blocked)))
-                            .otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(items)
-    rules = small_side(model.associationRules.filter(F.col("consequent") == F.array(F.lit(blocked)))
-                       .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"))
-    less = rules.select(F.col("tokens").alias("part"), F.col("confidence").alias("sure"))
-    inner = (rules.withColumn("token", F.explode("tokens"))
-             .join(less.withColumn("token", F.col("part")[0]), "token")
-             .filter((F.size("part") < F.size("tokens")) & (F.col("sure") >= F.col("confidence"))
-                     & (F.size(F.array_except("part", "tokens")) == 0))
-             .select("tokens").distinct())
-    counts = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    rarest = (rules.join(inner, "tokens", "left_anti").withColumn("token", F.explode("tokens"))
-              .join(counts, "token").groupBy("tokens", "confidence", "support")
-              .agg(F.min_by("token", F.struct("freq", "token")).alias("rarest")))
-    return small_side(rarest)
+    blocked = F.col("verdict") == BLOCK
+    sure = F.col("confidence") >= min_confidence
+    words = small_side(labelled.select(F.explode("tokens").alias("token"), blocked.cast("int").alias("blocked"))
+                       .groupBy("token").agg(F.sum("blocked").alias("support"), F.count(F.lit(1)).alias("freq"))
+                       .filter(F.col("support") >= min_support)
+                       .withColumn("confidence", F.col("support") / F.col("freq")))
+    single = words.filter(sure).select(F.array("token").alias("tokens"), F.col("token").alias("rarest"),
+                                       "confidence", "support")
+    # Tokens that are sure by themselves need no company; the others are combined.
+    unsure = words.filter(~sure).select("token", "freq")
+    baskets = materialize(labelled.filter(blocked).withColumn("url", F.monotonically_increasing_id())
+                          .select("url", F.explode("tokens").alias("token")).join(unsure, "token")
+                          .groupBy("url").agg(F.collect_list("token").alias("items")).select("items"))
+    # FP-growth takes a share of the baskets and rounds the number up.
+    share = min(1.0, (min_support - 0.5) / max(1, baskets.count()))
+    shared = (FPGrowth(minSupport=share).fit(baskets).freqItemsets
+              .filter((F.size("items") > 1) & (F.col("freq") >= min_support))
+              .select(F.array_sort("items").alias("tokens"), F.col("freq").alias("support")))
+    shared = small_side(shared.withColumn("token", F.explode("tokens")).join(unsure, "token")
+                        .groupBy("tokens", "support")
+                        .agg(F.min_by("token", F.struct("freq", "token")).alias("rarest")))
+    allowed = (containing(labelled.filter(~blocked).select(F.col("tokens").alias("_tokens")), shared)
+               .groupBy("tokens").agg(F.count(F.lit(1)).alias("allowed")))
+    several = small_side(shared.join(allowed, "tokens", "left")
+                         .withColumn("confidence", F.col("support") / (F.col("support") + F.coalesce("allowed", F.lit(0))))
+                         .filter(sure).select("tokens", "rarest", "confidence", "support"))
+    larger = (containing(several.select(F.col("tokens").alias("_tokens")), several)
+              .filter(F.size("tokens") < F.size("_tokens")).select(F.col("_tokens").alias("tokens")).distinct())
+    return small_side(single.unionByName(several.join(larger, "tokens", "left_anti")))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], url: str = "url") -> DataFrame:
@@ -103,9 +124,7 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], url: str = "url") -
     parts = parts.withColumn("_tokens", url_tokens())
     mined = mine_rules(parts.filter("_fit IS NOT NULL").select(F.col("_tokens").alias("tokens"), "_fit.verdict"))
     # Each combination of tokens is judged once, however many pages share it.
-    caught = (parts.filter("_fit IS NULL").select("_tokens").distinct()
-              .withColumn("rarest", F.explode("_tokens")).join(mined, "rarest")
-              .filter(F.size(F.array_except("tokens", "_tokens")) == 0)
+    caught = (containing(parts.filter("_fit IS NULL").select("_tokens").distinct(), mined)
               .select("_tokens").distinct().withColumn("_caught", F.lit(True)))
     verdict = F.coalesce("_fit.verdict", F.when(F.col("_caught"), BLOCK).otherwise(ALLOW))
     return (parts.join(caught, "_tokens", "left")
