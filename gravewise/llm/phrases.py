@@ -24,6 +24,8 @@ from gravewise.session import scratch_path, ship_package
 
 #: Words that a chunk holds before the next one starts, and bytes of a text split at a time.
 CHUNK_WORDS, TEXT_BYTES = 1_000_000, 1 << 22
+#: Chunks in a file; readers hold many rows of a file at a time.
+FILE_CHUNKS = 4
 #: Ranks on a side of a tile, tiles on a side of the square that can be dense, and pairs that make a tile dense.
 SIDE, GRID, DENSE = 256, 16, 8192
 #: Scores are whole numbers up to half of this.
@@ -87,11 +89,11 @@ def _batch(schema: pa.Schema, *values) -> pa.RecordBatch:
     return pa.record_batch(columns, schema=schema)
 
 
-def _stored(chunks: DataFrame, name: str) -> DataFrame:
-    """The chunks, written once; files are short, as readers take many rows of a file at a time."""
-    path = scratch_path(chunks.sparkSession, name)
-    chunks.write.option("maxRecordsPerFile", 8).parquet(path)
-    return chunks.sparkSession.read.parquet(path)
+def _stored(table: DataFrame, name: str, rows: int = 0) -> DataFrame:
+    """The table, written once, with at most so many rows a file; 0 sets no limit."""
+    path = scratch_path(table.sparkSession, name)
+    table.write.options(maxRecordsPerFile=rows, compression="zstd").parquet(path)
+    return table.sparkSession.read.parquet(path)
 
 
 def _number_words(docs: DataFrame, text: str, lang: str) -> DataFrame:
@@ -126,7 +128,7 @@ def _number_words(docs: DataFrame, text: str, lang: str) -> DataFrame:
                     held[name] += len(words)
                     if held[name] >= CHUNK_WORDS:
                         yield close(name)
-                    elif sum(held.values()) >= 4 * CHUNK_WORDS:
+                    elif sum(held.values()) >= 2 * CHUNK_WORDS:
                         yield close(max(held, key=held.__getitem__))
         for name in list(open_chunks):
             yield close(name)
@@ -134,7 +136,7 @@ def _number_words(docs: DataFrame, text: str, lang: str) -> DataFrame:
     source = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                          F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     return _stored(source.mapInArrow(run, "chunk long, lang string, size long, codes array<int>, "
-                                          "word array<binary>, n array<int>"), "words")
+                                          "word array<binary>, n array<int>"), "words", FILE_CHUNKS)
 
 
 def _pair_up(chunks: DataFrame) -> DataFrame:
@@ -159,7 +161,7 @@ def _pair_up(chunks: DataFrame) -> DataFrame:
                 yield _batch(_PAIRS, chunk.as_py(), pairs, ids[left], ids[right], counts)
 
     return _stored(chunks.select("chunk", "codes", "ids").mapInArrow(
-        run, "chunk long, codes array<int>, left array<long>, right array<long>, n array<int>"), "pairs")
+        run, "chunk long, codes array<int>, left array<long>, right array<long>, n array<int>"), "pairs", FILE_CHUNKS)
 
 
 def _symbols(chunks: DataFrame, *lists: str, also: tuple[str, ...] = ()) -> DataFrame:
@@ -223,15 +225,14 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     chunks = _number_words(docs, text, lang)
     sizes = chunks.groupBy("lang").agg(F.sum("size").alias("n"))
     symbols, keys = _symbols(chunks, "word", also=("lang",)), ["lang", "word"]
-    frequent = _frequent(symbols, keys, min_count)
     word = F.col("word").cast("string")
-    levels = [frequent.select("id", "lang", word.alias("phrase"), word.alias("last"), "a",
-                              F.array("a").alias("heads"), F.array("a").alias("tails"))]
+    # Each level is written, so that Spark knows its size when it plans joins with all symbols.
+    levels = [_stored(_frequent(symbols, keys, min_count).withColumns({
+        "phrase": word, "last": word, "heads": F.array("a"), "tails": F.array("a")}), "phrases")]
     for _ in range(2, longest + 1):
-        chunks = _pair_up(_with_ids(chunks, symbols, frequent, keys))
+        chunks = _pair_up(_with_ids(chunks, symbols, levels[-1], keys))
         symbols, keys = _symbols(chunks, "left", "right"), ["left", "right"]
-        frequent = _frequent(symbols, keys, min_count)
-        levels.append(_extend(frequent, levels[-1]))
+        levels.append(_stored(_extend(_frequent(symbols, keys, min_count), levels[-1]), "phrases"))
     found = []
     for words, phrases in enumerate(levels[1:], 2):
         if words < longest:
