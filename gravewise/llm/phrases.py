@@ -3,8 +3,11 @@
 Texts are kept as chunks of numbers, one per word.  Frequent words are numbered by
 frequency, so the pairs of common words fall into a few tiles of the square of all
 pairs: those are counted in dense arrays with one cell per pair, all other pairs
-after sorting.  Frequent pairs are numbered by frequency again, and a pair of
-overlapping pairs is a phrase of three words, and so on.
+after sorting.  The pairs that are frequent everywhere are ranked by frequency again,
+and two of them that overlap are a phrase of three words, and so on.
+
+Which phrases are frequent is told by a bitmap of their hashes, whose size has a
+bound.  Where hashes meet, some rare phrases are counted for nothing.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,16 +32,17 @@ CHUNK_WORDS, TEXT_BYTES = 1_000_000, 1 << 22
 FILE_CHUNKS = 4
 #: Ranks on a side of a tile, tiles on a side of the square that can be dense, and pairs that make a tile dense.
 SIDE, GRID, DENSE = 256, 16, 8192
+#: The bitmap of frequent phrases has 2 to this power bits (64 MB) at most.
+MAP_BITS = 29
 #: Scores are whole numbers up to half of this.
 SCALE = 2_000_000
 
 #: Characters that end a phrase, as full stops; the tab as a space.
 _SIGNS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"." * 10 + b" ")
 
-_TEXTS = pa.schema([("chunk", pa.int64()), ("lang", pa.string()), ("size", pa.int64()), ("codes", pa.list_(pa.int32())),
-                    ("word", pa.list_(pa.binary())), ("n", pa.list_(pa.int32()))])
-_PAIRS = pa.schema([("chunk", pa.int64()), ("codes", pa.list_(pa.int32())), ("left", pa.list_(pa.int64())),
-                    ("right", pa.list_(pa.int64())), ("n", pa.list_(pa.int32()))])
+_INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
+_TEXTS = pa.schema([("chunk", pa.int64()), ("lang", pa.string()), ("size", pa.int64()), ("codes", pa.binary()),
+                    ("word", pa.list_(pa.binary())), ("n", _INTS)])
 
 
 def split_words(text: bytes) -> Iterator[list[bytes]]:
@@ -96,6 +101,14 @@ def _stored(table: DataFrame, name: str, rows: int = 0) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
+def _pack(codes: np.ndarray) -> bytes:
+    return zstandard.compress(codes.astype("<i4").tobytes())
+
+
+def _unpack(codes: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(codes.as_py()), "<i4")
+
+
 def _number_words(docs: DataFrame, text: str, lang: str) -> DataFrame:
     """(chunk, lang, size, codes, word, n): texts by language, as numbers of the words of their chunk.
 
@@ -112,7 +125,8 @@ def _number_words(docs: DataFrame, text: str, lang: str) -> DataFrame:
             codes = np.concatenate(parts)
             counts = np.bincount(codes)
             made += 1
-            return _batch(_TEXTS, task + made, name, held.pop(name) - int(counts[0]), codes, list(numbers)[1:], counts[1:])
+            return _batch(_TEXTS, task + made, name, held.pop(name) - int(counts[0]), _pack(codes), list(numbers)[1:],
+                          counts[1:])
 
         for batch in batches:
             for name, value in zip(*batch.columns):
@@ -135,63 +149,91 @@ def _number_words(docs: DataFrame, text: str, lang: str) -> DataFrame:
 
     source = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                          F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    return _stored(source.mapInArrow(run, "chunk long, lang string, size long, codes array<int>, "
-                                          "word array<binary>, n array<int>"), "words", FILE_CHUNKS)
+    return _stored(source.mapInArrow(run, "chunk long, lang string, size long, codes binary, word array<binary>, "
+                                          "n array<int>"), "words", FILE_CHUNKS)
+
+
+def hash_places(words: list[np.ndarray], bits: int) -> np.ndarray:
+    """Where phrases, given by the ids of their first words, second words, ..., stand in a bitmap of 2^``bits``."""
+    code = np.zeros(len(words[0]), np.uint64)
+    for ids in words:
+        code = (code ^ ids.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        code ^= code >> np.uint64(29)
+    return ((code * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - bits)).astype(np.int64)
+
 
+def _bitmap(phrases: DataFrame, words: list[str]) -> np.ndarray:
+    """The hashes of the phrases, as bits: 16 for each, and no more than 2^``MAP_BITS``."""
+    bits = min(MAP_BITS, max(15, (16 * phrases.count()).bit_length()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([hash_places([c.to_numpy() for c in batch.columns], bits) + 1], ["place"])
+
+    blocks = (phrases.select(*words).mapInArrow(run, "place long").groupBy(F.bitmap_bucket_number("place").alias("block"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+    bitmap = np.zeros((1 << bits - 15, 1 << 12), np.uint8)
+    for block in blocks.toLocalIterator():
+        bitmap[block["block"] - 1] = np.frombuffer(block["bits"], np.uint8)
+    return bitmap.ravel()
 
-def _pair_up(chunks: DataFrame) -> DataFrame:
-    """(chunk, codes, left, right, n): neighbouring symbols of each chunk, as pairs.
 
-    ``chunks`` has codes, and ``ids``: the local code and the id of each frequent symbol.
+def _lengthen(chunks: DataFrame, size: int, frequent: np.ndarray | None) -> DataFrame:
+    """(codes, w1, w2, ..., n): the phrases of ``size`` words of each chunk, made of two that overlap.
+
+    ``chunks`` has the same columns for phrases of one word less, of which only those
+    in the bitmap ``frequent`` go on.
     """
+    known = None if frequent is None else chunks.sparkSession.sparkContext.broadcast(frequent)
+    names = [f"w{k}" for k in range(1, size + 1)]
+    schema = pa.schema([("codes", pa.binary()), *((w, _LONGS) for w in names), ("n", _INTS)])
+    numbered = ["code"] if "code" in chunks.columns else []  # else the phrases follow their codes
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                chunk, codes, known = (c[at] for c in batch.columns)
-                codes = codes.values.to_numpy()
-                local, ids = (known.values.field(k).to_numpy() for k in (0, 1))
-                ranked = np.argsort(ids)
-                rank = np.full(max(codes.max(initial=0), local.max(initial=0)) + 1, -1, np.int64)
-                rank[local[ranked]] = np.arange(len(ids))
-                symbols, ids = rank[codes], ids[ranked]
+                codes = _unpack(batch.column(0)[at])
+                *words, counts = (c[at].values.to_numpy() for c in batch.columns[1:])
+                code = words.pop(0) if numbered else np.arange(1, len(counts) + 1)
+                order = np.argsort(-counts, kind="stable")
+                if known is not None:
+                    places = hash_places([w[order] for w in words], len(known.value).bit_length() + 2)
+                    order = order[known.value[places >> 3] >> (places & 7) & 1 > 0]
+                rank = np.full(max(codes.max(initial=0), code.max(initial=0)) + 1, -1, np.int64)
+                rank[code[order]] = np.arange(len(order))
+                symbols = rank[codes]
                 here = np.flatnonzero((symbols[:-1] >= 0) & (symbols[1:] >= 0))
-                left, right, counts, number = tile_pairs(symbols[here], symbols[here + 1], len(ids))
-                pairs = np.zeros(len(codes), np.int32)
-                pairs[here] = number + 1
-                yield _batch(_PAIRS, chunk.as_py(), pairs, ids[left], ids[right], counts)
+                left, right, counts, number = tile_pairs(symbols[here], symbols[here + 1], len(order))
+                codes = np.zeros(len(codes), np.int32)
+                codes[here] = number + 1
+                yield _batch(schema, _pack(codes), *(w[order[left]] for w in words), words[-1][order[right]], counts)
 
-    return _stored(chunks.select("chunk", "codes", "ids").mapInArrow(
-        run, "chunk long, codes array<int>, left array<long>, right array<long>, n array<int>"), "pairs", FILE_CHUNKS)
+    columns = ", ".join(f"{w} array<long>" for w in names)
+    return _stored(chunks.select("codes", *numbered, *names[:-1], "n").mapInArrow(run, f"codes binary, {columns}, n array<int>"),
+                   "phrases", FILE_CHUNKS)
 
 
-def _symbols(chunks: DataFrame, *lists: str, also: tuple[str, ...] = ()) -> DataFrame:
-    """(chunk, code, also, lists, n): one row per symbol of a chunk."""
-    each = F.posexplode(F.arrays_zip(*lists, "n"))
-    return chunks.select("chunk", *also, each).select("chunk", (F.col("pos") + 1).alias("code"), *also, "col.*")
+def _with_ids(chunks: DataFrame, symbols: DataFrame, words: DataFrame) -> DataFrame:
+    """(codes, code, w1, n): the chunks with the codes, ids and counts of the frequent words in them."""
+    ids = symbols.join(words.select("lang", "word", "w1"), ["lang", "word"])
+    ids = ids.groupBy("chunk").agg(F.collect_list(F.struct("code", "w1", "n")).alias("ids"))
+    return chunks.select("chunk", "codes").join(ids, "chunk").select("codes", "ids.code", "ids.w1", "ids.n")
 
 
 def _frequent(symbols: DataFrame, keys: list[str], min_count: int) -> DataFrame:
-    """(id, keys, a): symbols that occur at least so often, numbered by frequency."""
-    totals = symbols.groupBy(*keys).agg(F.sum("n").alias("a")).filter(F.col("a") >= min_count)
-    return global_row_number(totals, [F.desc("a"), *map(F.asc, keys)], "id")
-
-
-def _with_ids(chunks: DataFrame, symbols: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
-    """(chunk, codes, ids): the chunks with the ids of the frequent symbols in them."""
-    ids = (symbols.join(frequent.select(*keys, "id"), keys).groupBy("chunk")
-           .agg(F.collect_list(F.struct("code", "id")).alias("ids")))
-    return chunks.select("chunk", "codes").join(ids, "chunk")
+    """(keys, a): what occurs at least so often."""
+    return symbols.groupBy(*keys).agg(F.sum("n").alias("a")).filter(F.col("a") >= min_count)
 
 
-def _extend(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
-    """Phrases one word longer than ``shorter``, from the pairs of overlapping ones.
+def _extend(longer: DataFrame, shorter: DataFrame, names: list[str]) -> DataFrame:
+    """``longer`` with its language and text, from the phrases that are one word shorter.
 
     ``heads`` and ``tails`` hold the frequencies of a phrase's first and last words, by their number.
     """
-    first = shorter.select(F.col("id").alias("left"), "lang", F.col("phrase").alias("start"), "heads")
-    rest = shorter.select(F.col("id").alias("right"), "last", "tails")
-    return (pairs.join(first, "left").join(rest, "right")
-            .select("id", "lang", F.concat_ws(" ", "start", "last").alias("phrase"), "last", "a", "left", "right",
+    first = shorter.select(*names[:-1], "lang", F.col("phrase").alias("start"), "heads")
+    rest = shorter.select(*(F.col(a).alias(b) for a, b in zip(names, names[1:])), "last", "tails")
+    return (longer.join(first, names[:-1]).join(rest, names[1:])
+            .select(*names, "lang", F.concat_ws(" ", "start", "last").alias("phrase"), "last", "a",
                     F.concat("heads", F.array("a")).alias("heads"), F.concat("tails", F.array("a")).alias("tails")))
 
 
@@ -224,24 +266,30 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     ship_package(docs.sparkSession)
     chunks = _number_words(docs, text, lang)
     sizes = chunks.groupBy("lang").agg(F.sum("size").alias("n"))
-    symbols, keys = _symbols(chunks, "word", also=("lang",)), ["lang", "word"]
-    word = F.col("word").cast("string")
-    # Each level is written, so that Spark knows its size when it plans joins with all symbols.
-    levels = [_stored(_frequent(symbols, keys, min_count).withColumns({
-        "phrase": word, "last": word, "heads": F.array("a"), "tails": F.array("a")}), "phrases")]
-    for _ in range(2, longest + 1):
-        chunks = _pair_up(_with_ids(chunks, symbols, levels[-1], keys))
-        symbols, keys = _symbols(chunks, "left", "right"), ["left", "right"]
-        levels.append(_stored(_extend(_frequent(symbols, keys, min_count), levels[-1]), "phrases"))
+    symbols = (chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("word", "n")))
+               .select("chunk", "lang", (F.col("pos") + 1).alias("code"), "col.*"))
+    words = _frequent(symbols, ["lang", "word"], min_count)
+    text = F.col("word").cast("string")
+    # Each level is written, so that Spark knows its size when it plans joins.
+    words = _stored(global_row_number(words, [F.desc("a"), F.asc("lang"), F.asc("word")], "w1").withColumns(
+        {"phrase": text, "last": text, "heads": F.array("a"), "tails": F.array("a")}), "frequent")
+    chunks, levels, bitmap = _with_ids(chunks, symbols, words), [words], None
+    names = [f"w{k}" for k in range(1, longest + 1)]
+    for size in range(2, longest + 1):
+        chunks = _lengthen(chunks, size, bitmap)
+        used = names[:size]
+        found = _frequent(chunks.select(F.inline(F.arrays_zip(*used, "n"))), used, min_count)
+        levels.append(_stored(_extend(found, levels[-1], used), "frequent"))
+        bitmap = _bitmap(levels[-1], used) if size < longest else None
     found = []
-    for words, phrases in enumerate(levels[1:], 2):
-        if words < longest:
-            longer = levels[words]
-            most = (longer.select(F.col("left").alias("id"), "a").union(longer.select("right", "a"))
-                    .groupBy("id").agg(F.max("a").alias("longer")))
-            phrases = phrases.join(most, "id", "left").filter(
+    for size, phrases in enumerate(levels[1:], 2):
+        if size < longest:
+            used, longer = names[:size], levels[size]
+            ends = longer.select(*(F.col(a).alias(b) for a, b in zip(names[1:], used)), "a")
+            most = longer.select(*used, "a").union(ends).groupBy(*used).agg(F.max("a").alias("longer"))
+            phrases = phrases.join(most, used, "left").filter(
                 F.col("longer").isNull() | (_exact(100) * _exact(F.col("longer")) < _exact(covered) * _exact(F.col("a"))))
-        found.append(phrases.select("lang", "phrase", "a", _weakest_cut(words).alias("cut")))
+        found.append(phrases.select("lang", "phrase", "a", _weakest_cut(size).alias("cut")))
     every = found[0]
     for more in found[1:]:
         every = every.union(more)
