@@ -45,6 +45,12 @@ def has_invalid_vertex(ring) -> Column:
                     | ~v["lat"].between(-90.0, 90.0) | ~v["lng"].between(-180.0, 180.0))
 
 
+def has_open_vertex(ring) -> Column:
+    """A vertex without a finite latitude and longitude: nothing can be said to lie inside such a ring."""
+    known = lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))
+    return F.exists(_ring(ring), lambda v: ~known(v["lat"]) | ~known(v["lng"]))
+
+
 def boundary_failure(ring, max_vertices: int = MAX_VERTICES) -> Column:
     """First failed export check of a boundary, or null when it passes."""
     r = _ring(ring)
@@ -112,10 +118,10 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, point_id: str,
     placed in their own cell, the two meet in an equi-join on the cell, and only
     those candidate pairs run the ray-casting test.  Cells of ``cell_deg`` grow
     fourfold until a polygon is at most 16 cells high and wide; a point has one
-    cell for each size in use, of which there are nine at most.
+    cell for each size in use, nine at most for boundaries on the globe.
     """
     polys = (polygons.filter(F.col(ring_col).isNotNull() & (F.size(ring_col) >= 3)
-                             & ~has_invalid_vertex(ring_col))
+                             & ~has_open_vertex(ring_col))
              .select(polygon_id, F.col(ring_col).alias("_ring")))
     lat_lo, lat_hi, lng_lo, lng_hi = ring_bbox("_ring")
     extent = F.greatest(lat_hi - lat_lo, lng_hi - lng_lo) / (16 * cell_deg)

@@ -71,7 +71,7 @@ def _gedcom_date(d, precision):
 
 
 def _event(tag, d, precision):
-    show = d.isNotNull() & (precision != "unknown")
+    show = d.isNotNull() & precision.isin("exact", "year", "decade")
     return F.when(F.coalesce(show, F.lit(False)),
                   F.concat(F.lit(f"1 {tag}\n2 DATE "), _gedcom_date(d, precision)))
 

@@ -72,11 +72,11 @@ select node as person_id, component_id, count(*) over (partition by component_id
 """
 
 
-def relatives_burials(links, burials, plots, sections, person_id: int,
+def relatives_burials(links, burials, plots, sections, person_id: int | None,
                       max_hops: int = 3) -> DataFrame:
     spark = links.sparkSession
     src = spark.createDataFrame([(person_id,)], "src long")
-    rel = relatives(links, max_hops, src).filter(F.col("person_id") == person_id)
+    rel = relatives(links, max_hops, src).filter(F.col("person_id") == F.lit(person_id).cast("long"))
     pc = plot_cemetery(plots, sections)
     return (rel.select("relative_id", "hops")
             .join(burials.select(F.col("person_id").alias("relative_id"), "burial_id", "plot_id"),
@@ -86,11 +86,11 @@ def relatives_burials(links, burials, plots, sections, person_id: int,
             .select("relative_id", "hops", "burial_id", "plot_id", "cemetery_id", "lat", "lng"))
 
 
-def default_person(links: DataFrame) -> int:
-    """The linked person with the most outgoing links (smallest id on ties)."""
+def default_person(links: DataFrame) -> int | None:
+    """The linked person with the most outgoing links (smallest id on ties); none without links."""
     row = (links.groupBy("person_a_id").count()
            .orderBy(F.desc("count"), "person_a_id").limit(1).first())
-    return int(row[0])
+    return row and int(row[0])
 
 
 def relatives_graves(spark: SparkSession, root: str, person_id: int | None = None,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gravewise.functions.dates import precision_bounds
+from gravewise.session import materialize
 from gravewise.sources.tables import Tables
 
 
@@ -355,6 +356,11 @@ from (select *, lower(regexp_replace(regexp_replace(denomination, '^\\s+|\\s+$',
 
 
 def unique_slugs(cemeteries: DataFrame, max_len: int = 120) -> DataFrame:
+    """(cemetery_id, slug): names in URL form; the second of a name ends in ``-2``, and so on.
+
+    Long names may still be equal once they are cut to make room for their number;
+    the later one then takes the next number, until no two slugs are equal.
+    """
     from pyspark.sql import Window
 
     from gravewise.functions.text import slug_base
@@ -372,7 +378,13 @@ def unique_slugs(cemeteries: DataFrame, max_len: int = 120) -> DataFrame:
     slug = F.when(F.col("n") == 1, F.col("base")).otherwise(
         F.concat(F.expr(f"substring(base, 1, {max_len} - length(concat('-', cast(n as string))))"),
                  suffix))
-    return b.select("cemetery_id", slug.alias("slug"))
+    later = F.row_number().over(Window.partitionBy("slug").orderBy("n", "cemetery_id")) > 1
+    while True:
+        b = (b.select("cemetery_id", "base", "n").withColumn("slug", slug).withColumn("later", later)
+             .transform(materialize))
+        if b.filter("later").isEmpty():
+            return b.select("cemetery_id", "slug")
+        b = b.withColumn("n", F.col("n") + F.col("later").cast("int"))
 
 
 def cemetery_slugs(spark: SparkSession, root: str) -> DataFrame:

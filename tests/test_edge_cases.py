@@ -5,9 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from gravewise.operators.graph import connected_components
-from gravewise.plans import geo, ingest, models, records
+from gravewise.operators.polygons import points_in_polygons
+from gravewise.plans import exports, geo, ingest, kinship, models, records
 from gravewise.sources.landing import split_csv_line
-from gravewise.sources.tables import Tables
+from gravewise.sources.tables import Tables, read_table
 
 LANDING = "file_id long, file_name string, file_kind string, line_no int, line string, landed_at timestamp"
 
@@ -101,3 +102,47 @@ def test_relation_candidates_hold_documented_links(spark, sf_mid):
     share = known.join(pairs, ["a", "b"], "left_semi").count() / known.count()
     assert share > 0.3
     assert models.relation_inference_model(spark, sf_mid).count() > 0
+
+
+def test_long_names_get_different_slugs(spark):
+    names = ["a" * 118 + end for end in ("bc", "bc", "de", "de", "fg")] + ["a" * 118 + "-2", "St Mary"]
+    table = spark.createDataFrame(list(enumerate(names)), "cemetery_id long, name string")
+    slugs = [r.slug for r in records.unique_slugs(table).orderBy("cemetery_id").collect()]
+    assert len(set(slugs)) == len(slugs) and max(map(len, slugs)) == 120
+    assert slugs[0] == names[0] and slugs[2] == names[2] and slugs[4:] == [names[4], names[5], "st-mary"]
+
+
+def test_replies_in_loose_json_are_malformed(spark):
+    # Replies made up for the test.
+    good = '{"fields": {"name": "Ann"}, "confidence": 0.9}'
+    loose = [good.replace('"', "'"), good + "]", good + "}", good.replace("Ann", "A\tn"), good.replace("0.9", "NaN"),
+             good + good, "", "{"]
+    table = spark.createDataFrame(list(enumerate([good, *loose])), "media_id long, ocr_body string").withColumn(
+        "entity_id", F.lit(1).cast("long"))
+    got = {r.media_id: (r.accepted, r.reason) for r in ingest.parse_ocr_replies(table).collect()}
+    assert got == {0: (True, None)} | {k: (False, "malformed") for k in range(1, len(loose) + 1)}
+
+
+def test_dates_of_other_precision_are_not_printed(spark):
+    day = dt.date(1901, 3, 7)
+    table = spark.createDataFrame([(p, day) for p in ("exact", "year", "decade", "circa", "unknown", None)],
+                                  "precision string, day date")
+    got = [r[0] for r in table.select(exports._event("BIRT", F.col("day"), F.col("precision"))).collect()]
+    assert got == ["1 BIRT\n2 DATE 7 MAR 1901", "1 BIRT\n2 DATE 1901", "1 BIRT\n2 DATE ABT 1901", None, None, None]
+
+
+def test_boundaries_beyond_the_globe_still_contain_plots(spark):
+    ring = lambda *points: [dict(lat=a, lng=b) for a, b in points]
+    polygons = spark.createDataFrame(
+        [(1, ring((0.0, 0.0), (0.0, 200.0), (95.0, 200.0), (95.0, 0.0))), (2, ring((0.0, 0.0), (0.0, 9.0), (None, 9.0)))],
+        "section_id long, boundary array<struct<lat: double, lng: double>>")
+    points = spark.createDataFrame([(7, 5.0, 5.0), (8, -5.0, 5.0)], "plot_id long, lat double, lng double")
+    got = points_in_polygons(points, polygons, "plot_id", "section_id").collect()
+    assert [tuple(r) for r in got] == [(7, 1)]
+
+
+def test_relatives_without_any_link(spark, sf_small, tmp_path):
+    for name in ("genealogy_links", "burials", "plots", "sections"):
+        table = read_table(spark, sf_small, name)
+        (table.limit(0) if name == "genealogy_links" else table).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert kinship.relatives_graves(spark, str(tmp_path)).collect() == []
