@@ -102,11 +102,13 @@ def _stored(table: DataFrame, name: str, rows: int = 0) -> DataFrame:
 
 
 def _pack(codes: np.ndarray) -> bytes:
-    return zstandard.compress(codes.astype("<i4").tobytes())
+    planes = codes.astype("<i4").view(np.uint8).reshape(-1, 4).T  # the high bytes together, as most are zero
+    return zstandard.compress(planes.tobytes())
 
 
 def _unpack(codes: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(codes.as_py()), "<i4")
+    planes = np.frombuffer(zstandard.decompress(codes.as_py()), np.uint8).reshape(4, -1)
+    return planes.T.copy().view("<i4").ravel()
 
 
 def _number_words(docs: DataFrame, text: str, lang: str) -> DataFrame:
@@ -182,7 +184,7 @@ def _lengthen(chunks: DataFrame, size: int, frequent: np.ndarray | None) -> Data
     """(codes, w1, w2, ..., n): the phrases of ``size`` words of each chunk, made of two that overlap.
 
     ``chunks`` has the same columns for phrases of one word less, of which only those
-    in the bitmap ``frequent`` go on.
+    in the bitmap ``frequent`` go on.  With a column ``code``, only some codes have a phrase.
     """
     known = None if frequent is None else chunks.sparkSession.sparkContext.broadcast(frequent)
     names = [f"w{k}" for k in range(1, size + 1)]
@@ -193,8 +195,9 @@ def _lengthen(chunks: DataFrame, size: int, frequent: np.ndarray | None) -> Data
         for batch in batches:
             for at in range(batch.num_rows):
                 codes = _unpack(batch.column(0)[at])
-                *words, counts = (c[at].values.to_numpy() for c in batch.columns[1:])
-                code = words.pop(0) if numbered else np.arange(1, len(counts) + 1)
+                words = [c[at].values.to_numpy() for c in batch.columns[1:]]
+                code = words.pop(0) if numbered else np.arange(1, len(words[0]) + 1)
+                counts = np.bincount(codes, minlength=code.max(initial=0) + 1)[code]
                 order = np.argsort(-counts, kind="stable")
                 if known is not None:
                     places = hash_places([w[order] for w in words], len(known.value).bit_length() + 2)
@@ -209,15 +212,15 @@ def _lengthen(chunks: DataFrame, size: int, frequent: np.ndarray | None) -> Data
                 yield _batch(schema, _pack(codes), *(w[order[left]] for w in words), words[-1][order[right]], counts)
 
     columns = ", ".join(f"{w} array<long>" for w in names)
-    return _stored(chunks.select("codes", *numbered, *names[:-1], "n").mapInArrow(run, f"codes binary, {columns}, n array<int>"),
+    return _stored(chunks.select("codes", *numbered, *names[:-1]).mapInArrow(run, f"codes binary, {columns}, n array<int>"),
                    "phrases", FILE_CHUNKS)
 
 
 def _with_ids(chunks: DataFrame, symbols: DataFrame, words: DataFrame) -> DataFrame:
-    """(codes, code, w1, n): the chunks with the codes, ids and counts of the frequent words in them."""
-    ids = symbols.join(words.select("lang", "word", "w1"), ["lang", "word"])
-    ids = ids.groupBy("chunk").agg(F.collect_list(F.struct("code", "w1", "n")).alias("ids"))
-    return chunks.select("chunk", "codes").join(ids, "chunk").select("codes", "ids.code", "ids.w1", "ids.n")
+    """(codes, code, w1): the chunks with the codes and ids of the frequent words in them."""
+    ids = symbols.drop("n").join(words.select("lang", "word", "w1"), ["lang", "word"])
+    ids = ids.groupBy("chunk").agg(F.collect_list(F.struct("code", "w1")).alias("ids"))
+    return chunks.select("chunk", "codes").join(ids, "chunk").select("codes", "ids.code", "ids.w1")
 
 
 def _frequent(symbols: DataFrame, keys: list[str], min_count: int) -> DataFrame:
