@@ -72,6 +72,18 @@ def containing(urls: DataFrame, found: DataFrame) -> DataFrame:
             .filter(F.size(F.array_except("tokens", "_tokens")) == 0))
 
 
+def _for_all_alike(rules: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each rule once for every choice among the tokens that are ``alike`` its own."""
+    ways = (rules.select("*", F.posexplode("tokens").alias("at", "token")).join(tokens, "token")
+            .groupBy(*rules.columns).agg(F.sort_array(F.collect_list(F.struct("at", "alike"))).alias("ways")))
+    extend = lambda chosen, way: F.flatten(F.transform(chosen, lambda c: F.transform(way.alike, lambda t: F.array_append(c, t))))
+    chosen = F.aggregate("ways", F.array(F.array().cast("array<string>")), extend)
+    at = F.array_position("tokens", F.col("rarest")).cast("int")
+    return (ways.select(F.explode(chosen).alias("chosen"), at.alias("at"), "confidence", "support")
+            .select(F.array_sort("chosen").alias("tokens"), F.element_at("chosen", F.col("at")).alias("rarest"),
+                    "confidence", "support"))
+
+
 def mine_rules(labelled: DataFrame, min_support: int = MIN_SUPPORT,
                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """(tokens, rarest, confidence, support): token combinations that go with blocked URLs.
@@ -80,17 +92,25 @@ def mine_rules(labelled: DataFrame, min_support: int = MIN_SUPPORT,
     with the combination, so allowed URLs only count for the confidence.  A
     combination is dropped if a part of it is sure enough, as that part finds the
     same URLs.  ``rarest`` is its least frequent token, by which it is looked up.
+
+    Tokens that occur in exactly the same labelled URLs are combined as one, however
+    many they are, and each of them gets the rules found.
     """
     blocked = F.col("verdict") == BLOCK
     sure = F.col("confidence") >= min_confidence
-    words = small_side(labelled.select(F.explode("tokens").alias("token"), blocked.cast("int").alias("blocked"))
-                       .groupBy("token").agg(F.sum("blocked").alias("support"), F.count(F.lit(1)).alias("freq"))
+    # Sums of hashes tell in which URLs a token occurs.
+    urls = F.struct(*(F.xxhash64(F.lit(k), "tokens").cast("decimal(20,0)").alias(f"h{k}") for k in range(2)))
+    words = small_side(labelled.select(F.explode("tokens").alias("token"), blocked.cast("int").alias("blocked"), urls.alias("u"))
+                       .groupBy("token").agg(F.sum("blocked").alias("support"), F.count(F.lit(1)).alias("freq"),
+                                             F.sum("u.h0").alias("h0"), F.sum("u.h1").alias("h1"))
                        .filter(F.col("support") >= min_support)
                        .withColumn("confidence", F.col("support") / F.col("freq")))
     single = words.filter(sure).select(F.array("token").alias("tokens"), F.col("token").alias("rarest"),
                                        "confidence", "support")
     # Tokens that are sure by themselves need no company; the others are combined.
-    unsure = words.filter(~sure).select("token", "freq")
+    alike = (words.filter(~sure).groupBy("freq", "h0", "h1")
+             .agg(F.min("token").alias("token"), F.array_sort(F.collect_list("token")).alias("alike")))
+    unsure = small_side(alike.select("token", "freq", "alike"))
     baskets = materialize(labelled.filter(blocked).withColumn("url", F.monotonically_increasing_id())
                           .select("url", F.explode("tokens").alias("token")).join(unsure, "token")
                           .groupBy("url").agg(F.collect_list("token").alias("items")).select("items"))
@@ -109,7 +129,7 @@ def mine_rules(labelled: DataFrame, min_support: int = MIN_SUPPORT,
                          .filter(sure).select("tokens", "rarest", "confidence", "support"))
     larger = (containing(several.select(F.col("tokens").alias("_tokens")), several)
               .filter(F.size("tokens") < F.size("_tokens")).select(F.col("_tokens").alias("tokens")).distinct())
-    return small_side(single.unionByName(several.join(larger, "tokens", "left_anti")))
+    return small_side(single.unionByName(_for_all_alike(several.join(larger, "tokens", "left_anti"), unsure)))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], url: str = "url") -> DataFrame:
