@@ -74,12 +74,12 @@ class NoticeFinder:
         for end, (length, uses) in self.seeds.iter(words):
             for k, offset in uses:
                 starts.setdefault(k, set()).add(end + 1 - length - offset)
-        found = []
+        found, spaced = [], f" {words}" if starts else ""
         for k in sorted(starts):
-            found += self._verify(k, sorted(starts[k]), words)
+            found += self._verify(k, sorted(starts[k]), words, spaced)
         return found
 
-    def _verify(self, k: int, starts: list[int], words: str) -> list[tuple[int, int, int, int]]:
+    def _verify(self, k: int, starts: list[int], words: str, spaced: str) -> list[tuple[int, int, int, int]]:
         phrase, _, edits = self.notices[k]
         hits = []
         for s in starts:
@@ -89,10 +89,11 @@ class NoticeFinder:
                     hits.append((0, s, e))
                     continue
             if edits:
-                m = self.patterns[k].search(words, max(0, s - edits), e + edits + 1)
+                # A character inserted in front is only found behind the start of the window, so a space comes first.
+                m = self.patterns[k].search(spaced, max(0, s - edits), e + edits + 2)
                 # the pattern takes the end of the window for the end of a word
-                if m and (m.end() == len(words) or words[m.end()] == " "):
-                    hits.append((sum(m.fuzzy_counts), m.start(), m.end()))
+                if m and (m.end() == len(spaced) or spaced[m.end()] == " "):
+                    hits.append((sum(m.fuzzy_counts), m.start() - (spaced[m.start()] != " "), m.end() - 1))
         taken: dict[int, tuple[int, int, int]] = {}
         size = len(phrase) - edits  # no span is shorter, so those kept never share a slot
         for n, s, e in sorted(set(hits)):  # fewest edits first

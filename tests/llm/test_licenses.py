@@ -36,6 +36,13 @@ def test_misspelt_names_and_sentences():
     assert spans("a fishing license and a driving permit") == []
 
 
+def test_letters_inserted_in_front():
+    finder = NoticeFinder(LICENSE_NAMES)
+    for before in ("", "a ", "under the "):
+        assert [(finder.notices[k].label, (before + "nmit license")[a:b], n) for k, a, b, n in
+                finder.spans(before + "nmit license")] == [("mit", "nmit license", 1)]
+
+
 def test_query_on_tables(spark):
     root = data_dir("sf0.001")
     rows = license_scan(spark, root).collect()
