@@ -124,21 +124,21 @@ def draw_words(text: str, seed: int) -> str:
     return " ".join(sorted(counts, key=lambda w: rng.expovariate(counts[w])))[:SAMPLE_CHARS]
 
 
-def sample_words(labelled: DataFrame, text: str = "text", lang: str = "lang",
-                 key: str = "doc_id") -> dict[str, str]:
+def sample_words(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, str]:
     """Language to labelled words, from a hash-random sample of a bounded size.
 
     Of every language about ``SAMPLE_TEXTS`` texts of any length are drawn (all, if
     there are fewer); up to ``SAMPLE_CHARS`` characters of each reach the driver.
     The texts take turns in giving words, so that a long one doesn't crowd out others.
+    What is drawn depends on texts and languages alone; equal texts count once.
     """
-    rows = (labelled.select(F.xxhash64(key, text).alias("random"), F.col(lang).alias("lang"),
+    rows = (labelled.select(F.xxhash64(text).alias("random"), F.col(lang).alias("lang"),
                             F.col(text).alias("text"))
             .filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
-    sizes = small_side(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
+    sizes = small_side(rows.select("lang", "random").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
     drawn = (rows.join(sizes, "lang")
              .filter(F.pmod("random", F.lit(1 << 30)) * F.col("n") < (1 << 30) * SAMPLE_TEXTS)
-             .select("random", "lang", "text"))
+             .groupBy("random", "lang").agg(F.first("text").alias("text")))
     words = map_rows(drawn, lambda: lambda seed, lang, text: (seed, lang, draw_words(text, seed)),
                      "random long, lang string, words string",
                      pa.schema([("random", pa.int64()), ("lang", pa.string()), ("words", pa.string())]))
