@@ -12,6 +12,8 @@ from gravewise.session import materialize, ship_package
 
 #: Side tables of narrow rows (about 100 bytes) are broadcast up to this many rows.
 BROADCAST_ROWS = 200_000
+#: Bits of a key bitmap for each key, and at most (128 MB).
+KEY_BITS, MOST_BITS = 64, 1 << 30
 #: Rows whose results a Python worker holds at a time.
 SLICE = 500
 
@@ -27,6 +29,25 @@ def small_side(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """(maybe, rest): rows whose ``column`` may be among the keys, and rows where it certainly isn't.
+
+    Keys are marked in a bitmap by their hash, which every task gets, so no row is
+    shuffled.  Of the other rows about one in 64 counts as maybe, and more once
+    there are over 16 million keys, where the bitmap stops growing; callers must
+    therefore check the first part exactly.  The table of keys is read twice.
+    """
+    size = min(MOST_BITS, 1 << (KEY_BITS * keys.count()).bit_length())
+    slot = F.pmod(F.xxhash64(column), F.lit(size))
+    bitmap = F.broadcast(keys.groupBy(F.bitmap_bucket_number(slot).alias("_bucket"))
+                         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits")))
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (F.bitmap_bucket_number(slot) == F.col("_bucket")) & (
+        F.getbit(byte, (at % 8).cast("int")) == 1)
+    return rows.join(bitmap, marked, "left_semi"), rows.join(bitmap, marked, "left_anti")
+
+
 def utf8(text: str | None) -> bytes:
     """The text's bytes; none for a missing text."""
     return (text or "").encode("utf-8")

@@ -4,8 +4,8 @@ Each input partition packs the 64-bit fingerprints of its texts into a counting
 quotient filter: the leading bits (quotient) say where a fingerprint belongs,
 and only the rest (remainder) is stored, in order, with its count.  Filters of
 the same quotient range merge without loss by merging their sorted remainders.
-Only texts whose fingerprint was counted more than once are compared byte for
-byte; all others are known to be unique.
+Only texts whose fingerprint was counted more than once are shuffled and compared
+byte for byte; the others are known to be unique and stay where they are.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravewise.llm.batches import read_table, small_side
-from gravewise.session import ship_package
+from gravewise.llm.batches import read_table, small_side, split_by_keys
+from gravewise.session import materialize, ship_package
 
 #: Bits of a fingerprint that choose a slot within a block of the filter.
 SLOT_BITS = 8
@@ -92,36 +92,42 @@ def repeated_fingerprints(rows: DataFrame, column: str) -> DataFrame:
             .groupBy("block").applyInArrow(merge, "fingerprint long, n long"))
 
 
-def duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """(text_sha256, keep_id, group_size): every text that occurs more than once.
+def split_repeated(docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
+    """(maybe, alone): rows whose text may occur again, and rows whose text certainly doesn't.
 
-    Rows count as equal when their whole texts have the same bytes; null counts
-    as empty.  The largest key stays.
+    Both have the column ``_text``, the text with null as empty.  No text is shuffled.
+    """
+    rows = docs.withColumn("_text", F.coalesce(text, F.lit("")))
+    rows = rows.withColumn("fingerprint_", F.xxhash64("_text"))
+    repeated = repeated_fingerprints(rows, "fingerprint_").select(F.col("fingerprint").alias("fingerprint_"))
+    maybe, alone = split_by_keys(rows, repeated.transform(materialize), "fingerprint_")
+    return maybe.drop("fingerprint_"), alone.drop("fingerprint_")
+
+
+def text_groups(rows: DataFrame, key: str) -> DataFrame:
+    """(text_sha256, keep_id, group_size): one row for each different ``_text``.
+
+    Grouping compares the texts themselves, so an equal fingerprint alone never
+    makes a group.  The largest key stays.
     """
-    rows = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    rows = rows.withColumn("fingerprint", F.xxhash64("text"))
-    repeated = small_side(repeated_fingerprints(rows, "fingerprint").select("fingerprint"))
-    # Grouping compares the texts themselves, so an equal fingerprint alone never makes a group.
     return small_side(
-        rows.join(repeated, "fingerprint", "left_semi")
-        .groupBy("text").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .filter("group_size > 1")
-        .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
+        rows.groupBy("_text").agg(F.max(key).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        .select(F.sha2("_text", 256).alias("text_sha256"), "keep_id", "group_size"))
 
 
 def mark_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256): one row per row of ``docs``.
 
-    Rows that repeat both key and text are marked alike.  A row without a key is
-    kept only if its text has no row with one.
+    Rows count as equal when their whole texts have the same bytes; null counts
+    as empty.  Rows that repeat both key and text are marked alike.  A row without
+    a key is kept only if its text has no row with one.
     """
-    rows = docs.select(F.col(key).alias("doc_id"),
-                       F.sha2(F.coalesce(text, F.lit("")), 256).alias("text_sha256"))
-    keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
-    return (rows.join(duplicate_groups(docs, text, key), "text_sha256", "left")
-            .select("doc_id", keep.alias("keep_id"),
-                    F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                    F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256"))
+    maybe, alone = split_repeated(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")), "text")
+    sha = F.sha2("_text", 256).alias("text_sha256")
+    marked = maybe.select("doc_id", sha).join(text_groups(maybe, "doc_id"), "text_sha256")
+    single = alone.select("doc_id", sha, F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+    return marked.unionByName(single).select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def drop_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -130,15 +136,11 @@ def drop_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     Of equal texts the row with the largest key stays; if that row is itself
     repeated, one of its copies stays.
     """
-    groups = duplicate_groups(docs, text, key).select(
-        F.col("text_sha256").alias("_sha"), F.col("keep_id").alias("_keep"),
-        F.col("group_size").alias("_size"))
-    kept = (docs.withColumn("_sha", F.sha2(F.coalesce(text, F.lit("")), 256))
-            .join(groups, "_sha", "left")
-            .filter(F.col("_size").isNull() | F.col(key).eqNullSafe(F.col("_keep"))))
-    if not docs.groupBy(key).count().filter("count > 1").isEmpty():
-        kept = kept.dropDuplicates([key, "_sha"])
-    return kept.select(docs.columns)
+    maybe, alone = split_repeated(docs, text)
+    groups = text_groups(maybe, key).select(F.col("text_sha256").alias("_sha"), F.col("keep_id").alias("_keep"))
+    rows = maybe.withColumn("_sha", F.sha2("_text", 256))
+    kept = rows.join(groups, (rows["_sha"] == groups["_sha"]) & rows[key].eqNullSafe(groups["_keep"]), "left_semi")
+    return kept.dropDuplicates([key, "_sha"]).select(docs.columns).unionByName(alone.select(docs.columns))
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

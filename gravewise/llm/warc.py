@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In,
                                     InputPartition, WriterCommitMessage)
 
-from gravewise.llm.batches import read_table, small_side
+from gravewise.llm.batches import read_table, small_side, split_by_keys
 from gravewise.session import scratch_path, ship_package
 
 SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, "
@@ -330,7 +330,8 @@ def archive_records(pages: DataFrame, least_bytes: int = 1000, key: str = "page_
                       .filter("n > 1").drop("n"))
     revisit = F.col("_held").isNotNull() & ~F.col("_key").eqNullSafe(F.col("_held"))
     name = lambda c: F.concat(F.lit(f"urn:{key}:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
-    return (rows.join(held, "payload_digest", "left")
+    maybe, single = split_by_keys(rows, held, "payload_digest")  # most payloads aren't shuffled
+    return (maybe.join(held, "payload_digest", "left").unionByName(single, allowMissingColumns=True)
             .select(name("_key").alias("record_id"),
                     F.when(revisit, "revisit").otherwise("response").alias("record_type"),
                     "target_uri", F.when(revisit, name("_held")).alias("refers_to"),
