@@ -4,7 +4,8 @@ Each component is quantised to one of 256 cells.  A scan of the cells bounds
 the score of every candidate from above and below; the exact vectors are then
 read in the order of their upper bounds, until no unread one can reach the k-th
 best score.  Candidates are dealt over slots and the query set visits each slot,
-so every task holds one slot of candidates and returns k rows per query.
+so every task holds one slot of candidates and returns k rows per query.  The
+number of slots follows the number of vectors, so a task's share stays bounded.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from gravewise.session import materialize, ship_package
 #: Bounds held at a time, and queries that visit a slot together.
 BOUNDS, QUERY_GROUP = 1 << 21, 20_000
 
+#: Vector components that one task holds as candidates.
+SLOT_VALUES = 1 << 22
+
 _HITS = "query_id long, vec_id long, score long"
 
 
@@ -74,12 +78,14 @@ def nearest(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     spark = candidates.sparkSession
     ship_package(spark)
+    candidates, queries = (t.select("vec_id", "vector") for t in (candidates, queries))
     # Of equal vectors only the first k ids can be answers, and one more where the query is among them.
     alike = Window.partitionBy("vector").orderBy("vec_id")
     first = (candidates.distinct().withColumn("_n", F.row_number().over(alike))
              .filter(F.col("_n") <= k + 1).drop("_n"))
     asked = queries.distinct().transform(materialize)
-    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    values = candidates.agg(F.sum(F.size("vector").cast("long"))).first()[0] or 0
+    slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), values // SLOT_VALUES + 1)
     groups = asked.count() // QUERY_GROUP + 1
     numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")

@@ -1,5 +1,8 @@
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from gravewise.llm import vectors
 from gravewise.llm.vectors import nearest, whole_vectors
 
 
@@ -11,7 +14,9 @@ def plain(rows, queries, k):
     return sorted(out)
 
 
-def test_equals_brute_force_with_many_ties(spark):
+@pytest.mark.parametrize("slot_values", [1 << 22, 200])
+def test_equals_brute_force_with_many_ties(spark, monkeypatch, slot_values):
+    monkeypatch.setattr(vectors, "SLOT_VALUES", slot_values)
     rng = np.random.default_rng(4)
     rows = [(i, rng.integers(-3 if i % 2 else -900, 900 if i % 5 else 2, 6).tolist()) for i in range(900)]
     rows += [(900 + i, [1023] * 6) for i in range(600)]  # one very common vector, which wins often
@@ -19,7 +24,8 @@ def test_equals_brute_force_with_many_ties(spark):
     frame = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     queries = [r for r in rows if r[0] % 50 == 0 or r[0] > 1999]
     asked = frame.filter("vec_id % 50 = 0 OR vec_id > 1999")
-    got = sorted(tuple(r) for r in nearest(frame.unionByName(frame.limit(9)), asked, 10).collect())
+    again = frame.unionByName(frame.limit(9)).withColumn("note", F.rand())
+    got = sorted(tuple(r) for r in nearest(again, asked, 10).collect())
     assert got == plain(rows, queries, 10)
 
 
