@@ -86,44 +86,76 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return linked.unionByName(loops).groupBy("node").agg(F.min("component").alias("component"))
 
 
+def _follow_to_end(pointers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(ended, endless) for pointers (id, cur), one per id, by pointer doubling.
+
+    ``ended`` (id, cur, hops) says where a chain leaves the table of pointers;
+    ``endless`` (id, cur) holds the nodes whose chains run into a cycle.  Every
+    round doubles the hops of the open nodes.  As long as a chain with an end is
+    open, one of its nodes gets there in the next round, so the first round
+    without one leaves only cycles.
+    """
+    known = pointers.select(F.col("id").alias("cur"), F.lit(False).alias("ended"))
+    state = (pointers.join(known, "cur", "left")
+             .select("id", "cur", F.lit(1).cast("long").alias("hops"), F.coalesce("ended", F.lit(True)).alias("ended"))
+             .transform(materialize))
+    done, running = state.filter("ended"), state.filter("not ended")
+    while not running.isEmpty():
+        ahead = done.unionByName(running).select(
+            F.col("id").alias("cur"), F.col("cur").alias("to"), F.col("hops").alias("more"), "ended")
+        step = (running.drop("ended").join(ahead, "cur")
+                .select("id", F.col("to").alias("cur"), (F.col("hops") + F.col("more")).alias("hops"), "ended")
+                .repartition("id").transform(materialize))  # else a broadcast join would keep the union's partitions
+        if step.filter("ended").isEmpty():
+            break
+        done, running = done.unionByName(step.filter("ended")), step.filter("not ended")
+    return done.drop("ended"), running.select("id", "cur")
+
+
+def _hops_to_revisit(pointers: DataFrame, jumps: DataFrame) -> DataFrame:
+    """(id, hops) until a chain first meets a node again, for chains that all end in cycles.
+
+    ``jumps`` (id, cur) are some hops ahead of the ``pointers``.  Doubling them
+    brings all nodes onto their cycles, after which the set of nodes reached no
+    longer shrinks.
+    """
+    reached = jumps.select("cur").distinct().count()
+    while True:
+        ahead = jumps.select(F.col("id").alias("cur"), F.col("cur").alias("to"))
+        jumps = jumps.join(ahead, "cur").select("id", F.col("to").alias("cur")).transform(materialize)
+        before, reached = reached, jumps.select("cur").distinct().count()
+        if reached == before:
+            break
+    on_cycle = jumps.select(F.col("cur").alias("id")).distinct().transform(materialize)
+    ring = connected_components(pointers.join(on_cycle, "id").select(F.col("id").alias("src"), F.col("cur").alias("dst")))
+    length = ring.groupBy("component").agg(F.count("*").alias("length"))
+    ring = ring.join(length, "component").select(F.col("node").alias("id"), "length").transform(materialize)
+    ways_in, _ = _follow_to_end(pointers.join(on_cycle, "id", "left_anti"))
+    return (ways_in.join(ring.withColumnRenamed("id", "cur"), "cur")
+            .select("id", (F.col("hops") + F.col("length")).alias("hops"))
+            .unionByName(ring.withColumnRenamed("length", "hops")))
+
+
 def follow_pointers(nodes: DataFrame, id_col: str, next_col: str) -> DataFrame:
     """Resolve each node's chain of pointers.
 
     Returns (id, canonical_id, depth, status) with status 'live' (own pointer
     null), 'merged' (chain ends at a live node), 'dangling' (chain reaches an id
-    that is not a node) or 'cycle' (chain revisits a node).  Chains of any
-    length resolve; each round advances every open chain by one hop and carries
-    the visited ids, which is how revisits are seen.
+    that is not a node) or 'cycle' (chain revisits a node).  ``depth`` counts the
+    hops until that is seen.  Ids must be unique.  The number of rounds grows with
+    the logarithm of the longest chain.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    p = nodes.select(F.col(id_col).alias("id"), F.col(next_col).alias("nxt")).transform(materialize)
-    live = p.filter(F.col("nxt").isNull()).select(
-        "id", F.col("id").alias("canonical_id"), F.lit(0).alias("depth"),
-        F.lit("live").alias("status"))
-    state = p.filter(F.col("nxt").isNotNull()).select(
-        "id", F.col("nxt").alias("cur"), F.lit(1).alias("depth"),
-        F.array("id").alias("path"))
-    done_parts = [live]
-    lookup = p.select(F.col("id").alias("cur"), F.col("nxt").alias("cur_next"),
-                      F.lit(True).alias("exists"))
-    while True:
-        s = state.join(lookup, "cur", "left")
-        status = (F.when(F.col("exists").isNull(), "dangling")
-                  .when(F.array_contains("path", F.col("cur")), "cycle")
-                  .when(F.col("cur_next").isNull(), "merged"))
-        s = s.withColumn("status", status).transform(materialize)
-        finished = s.filter(F.col("status").isNotNull()).select(
-            "id", F.when(F.col("status") == "merged", F.col("cur")).alias("canonical_id"),
-            "depth", "status")
-        done_parts.append(finished)
-        state = (s.filter(F.col("status").isNull())
-                 .select("id", F.col("cur_next").alias("cur"), (F.col("depth") + 1).alias("depth"),
-                         F.array_append("path", F.col("cur")).alias("path"))
-                 .transform(materialize))
-        if state.isEmpty():
-            break
-    out = done_parts[0]
-    for d in done_parts[1:]:
-        out = out.unionByName(d)
+    checkpoint_dir(nodes.sparkSession)
+    given = nodes.select(F.col(id_col).alias("id"), F.col(next_col).alias("cur")).transform(materialize)
+    live, pointers = given.filter("cur is null").select("id"), given.filter("cur is not null")
+    ended, endless = _follow_to_end(pointers)
+    ends = live.select(F.col("id").alias("cur"), F.col("id").alias("canonical_id"))
+    out = (live.select("id", F.col("id").alias("canonical_id"), F.lit(0).alias("depth"), F.lit("live").alias("status"))
+           .unionByName(ended.join(ends, "cur", "left").select(
+               "id", "canonical_id", F.col("hops").alias("depth"),
+               F.when(F.col("canonical_id").isNull(), "dangling").otherwise("merged").alias("status"))))
+    if not endless.isEmpty():
+        cyclic = _hops_to_revisit(pointers.join(endless.select("id"), "id", "left_semi"), endless)
+        out = out.unionByName(cyclic.select("id", F.lit(None).cast(given.schema["id"].dataType).alias("canonical_id"),
+                                            F.col("hops").alias("depth"), F.lit("cycle").alias("status")))
     return out.select("id", "canonical_id", F.col("depth").cast("int"), "status")

@@ -1,5 +1,6 @@
 import pytest
 
+from gravewise.operators.graph import follow_pointers
 from gravewise.plans import kinship
 
 from .conftest import data_dir
@@ -98,3 +99,26 @@ def test_quality_report_counts(spark, sf_mid):
     res = resolve(persons)
     assert got["merge_cycle"] == sum(1 for v in res.values() if v[2] == "cycle")
     assert got["merge_dangling"] == sum(1 for v in res.values() if v[2] == "dangling")
+
+
+def test_long_chains_and_cycles_of_pointers(spark):
+    """Chains of 1,000 hops, a long cycle with ways into it, and ends that lead nowhere."""
+    follow = {i: i + 1 for i in range(1000)} | {1000: None, 2999: 77777}
+    follow |= {2000 + i: 2001 + i for i in range(999)}
+    follow |= {3000 + i: 3000 + (i + 1) % 30 for i in range(30)}
+    follow |= {4000 + i: 4001 + i for i in range(70)} | {4070: 3005, 5000: 5000, 5001: 5000, 6000: None}
+
+    def plain(node):
+        seen, at, hops = {node}, follow[node], 1
+        if at is None:
+            return node, 0, "live"
+        while at in follow and at not in seen and follow[at] is not None:
+            seen.add(at)
+            at, hops = follow[at], hops + 1
+        if at not in follow:
+            return None, hops, "dangling"
+        return (None, hops, "cycle") if at in seen else (at, hops, "merged")
+
+    nodes = spark.createDataFrame(list(follow.items()), "id long, next long")
+    got = {r.id: (r.canonical_id, r.depth, r.status) for r in follow_pointers(nodes, "id", "next").collect()}
+    assert got == {node: plain(node) for node in follow}
