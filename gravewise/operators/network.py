@@ -8,6 +8,7 @@ however many links a way has, and no task ever holds more than a block.
 
 from __future__ import annotations
 
+from functools import reduce
 from heapq import heapify, heappop, heappush
 
 import pandas as pd
@@ -51,7 +52,8 @@ def shortest_lengths(links: DataFrame, starts: DataFrame, network: list[str]) ->
     ship_package(links.sparkSession)
     place = [*network, "block"]
     links = links.select(*place, "node", "next_block", "next_node", "length").transform(materialize)
-    best = starts.select(*place, "node", F.lit(0.0).alias("length")).distinct().transform(materialize)
+    reached = starts.select(*place, "node", F.lit(0.0).alias("length"), F.lit(True).alias("arrived")).distinct().transform(materialize)
+    rounds = [reached]  # what each round found; of the lengths of a node, the smallest holds
     keys = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in links.select(*network).schema)
 
     def search(key: tuple, out: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
@@ -59,18 +61,26 @@ def shortest_lengths(links: DataFrame, starts: DataFrame, network: list[str]) ->
         rows = [(*key[:-1], block, node, length, block != key[-1]) for (block, node), length in found.items()]
         return pd.DataFrame(rows, columns=[*place, "node", "length", "arrived"])
 
-    reached = best
+    def every_round() -> DataFrame:
+        return reduce(DataFrame.union, rounds).drop("arrived")
+
+    def shortest(blocks: DataFrame) -> DataFrame:
+        """The lengths so far in some blocks; the others stay where they are."""
+        here = every_round().join(F.broadcast(blocks.select(*place).distinct()), place, "left_semi")
+        return here.groupBy(*place, "node").agg(F.min("length").alias("length"))
+
     while not reached.isEmpty():
-        active = reached.select(*place).distinct()
-        known = best.join(active, place, "left_semi").toDF(*best.columns)  # columns of its own, as the sides are related
+        known = shortest(reached).toDF(*place, "node", "length")  # columns of its own, as the sides are related
+        active = F.broadcast(reached.select(*place).distinct())
         found = (links.join(active, place, "left_semi").groupBy(*place).cogroup(known.groupBy(*place))
                  .applyInPandas(search, f"{keys}, block long, node long, length double, arrived boolean"))
         # Several blocks may reach the same node; what counts is the nearest, if it beats what was known.
-        nearest = found.groupBy(*place, "node").agg(F.min_by(F.struct("length", "arrived"), "length").alias("new"))
-        both = (best.join(nearest, [*place, "node"], "full")
-                .withColumn("better", F.col("new").isNotNull() & (F.col("length").isNull() | (F.col("new.length") < F.col("length"))))
-                .select(*place, "node", F.when(F.col("better"), F.col("new.length")).otherwise(F.col("length")).alias("length"),
-                        (F.col("better") & F.col("new.arrived")).alias("arrived"))
-                .transform(materialize))
-        best, reached = both.drop("arrived"), both.filter("arrived")
-    return best.select(*network, "node", "length")
+        nearest = (found.groupBy(*place, "node").agg(F.min_by(F.struct("length", "arrived"), "length").alias("new"))
+                   .transform(materialize))
+        before = shortest(nearest).withColumnRenamed("length", "before")
+        better = (nearest.join(before, [*place, "node"], "left")
+                  .filter(F.col("before").isNull() | (F.col("new.length") < F.col("before")))
+                  .select(*place, "node", "new.length", "new.arrived").transform(materialize))
+        rounds.append(better)
+        reached = better.filter("arrived")
+    return every_round().groupBy(*network, "node").agg(F.min("length").alias("length"))

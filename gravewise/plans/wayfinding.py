@@ -64,12 +64,13 @@ def _nearness(distance: str | Column) -> Column:
     return F.struct(F.round(F.col(distance) * 1000 if isinstance(distance, str) else distance * 1000), "n_lat", "n_lng")
 
 
-def nearest_nodes(points: DataFrame, nodes: DataFrame, key: str, start_radius_m: float = 50.0,
-                  growth: float = 8.0) -> DataFrame:
+def nearest_nodes(points: DataFrame, nodes: DataFrame, key: str, start_radius_m: float = 1.0,
+                  growth: float = 4.0) -> DataFrame:
     """(key, node, distance_m): the node nearest to each point among those of its cemetery.
 
     ``points`` has key, cemetery_id, lat and lng.  The search radius grows for the
-    points without a node inside it; a node on its very edge doesn't settle a point,
+    points without a node inside it, from so small a start that a point has few nodes
+    in reach however dense the walkways are; a node on its very edge doesn't settle a point,
     as another one just outside may be as near in whole millimetres.
     """
     left = points.join(nodes.select("cemetery_id").distinct(), "cemetery_id", "left_semi").transform(materialize)

@@ -93,3 +93,20 @@ def test_made_up_walkways(spark):
     compare(tables, block_nodes=1)
     assert wayfinding.ways_to_plots(tables[0].limit(0), *tables[1:]).collect() == []
     assert {tuple(r)[2:] for r in wayfinding.ways_to_plots(*tables[:3], tables[3].limit(0)).collect()} == {(None,) * 3}
+
+
+def test_few_nodes_are_compared_where_walkways_are_dense(spark, monkeypatch):
+    nodes = spark.range(2500).selectExpr("1L cemetery_id", "id % 50 * 1e-5 n_lat", "id div 50 * 1e-5 n_lng", "id node")
+    plots = spark.range(40).selectExpr("id plot_id", "1L cemetery_id", "id * 1e-5 + 2e-6 lat", "2e-4 + 2e-6 lng")
+    compared = []
+
+    def counted(*args, **options):
+        pairs = within_distance(*args, **options)
+        compared.append(pairs.count())
+        return pairs
+
+    within_distance = wayfinding.within_distance
+    monkeypatch.setattr(wayfinding, "within_distance", counted)
+    found = {r.plot_id: r.node for r in wayfinding.nearest_nodes(plots, nodes, "plot_id").collect()}
+    assert found == {k: 20 * 50 + k for k in range(40)}
+    assert sum(compared) < 40 * 64
