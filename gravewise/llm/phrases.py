@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gravewise.llm.batches import read_table
+from gravewise.llm.batches import read_table, split_by_keys
 from gravewise.operators.ranking import global_row_number
 from gravewise.session import scratch_path, ship_package
 
@@ -34,6 +34,8 @@ FILE_CHUNKS = 4
 SIDE, GRID, DENSE = 256, 16, 8192
 #: The bitmap of frequent phrases has 2 to this power bits (64 MB) at most.
 MAP_BITS = 29
+#: Phrases are added up in so many groups at least, and in one for so many chunks.
+GROUPS, GROUP_CHUNKS = 256, 4
 #: Scores are whole numbers up to half of this.
 SCALE = 2_000_000
 
@@ -101,14 +103,15 @@ def _stored(table: DataFrame, name: str, rows: int = 0) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def _pack(codes: np.ndarray) -> bytes:
-    planes = codes.astype("<i4").view(np.uint8).reshape(-1, 4).T  # the high bytes together, as most are zero
+def _pack(numbers: np.ndarray, size: int = 4) -> bytes:
+    """The numbers with ``size`` bytes each, compressed."""
+    planes = numbers.astype(f"<i{size}").view(np.uint8).reshape(-1, size).T  # the high bytes together, as most are zero
     return zstandard.compress(planes.tobytes())
 
 
-def _unpack(codes: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(codes.as_py()), np.uint8).reshape(4, -1)
-    return planes.T.copy().view("<i4").ravel()
+def _unpack(numbers: pa.Scalar, size: int = 4) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(numbers.as_py()), np.uint8).reshape(size, -1)
+    return planes.T.copy().view(f"<i{size}").ravel()
 
 
 def _number_words(docs: DataFrame, text: str, lang: str) -> DataFrame:
@@ -218,14 +221,57 @@ def _lengthen(chunks: DataFrame, size: int, frequent: np.ndarray | None) -> Data
 
 def _with_ids(chunks: DataFrame, symbols: DataFrame, words: DataFrame) -> DataFrame:
     """(codes, code, w1): the chunks with the codes and ids of the frequent words in them."""
-    ids = symbols.drop("n").join(words.select("lang", "word", "w1"), ["lang", "word"])
+    symbols, _ = split_by_keys(symbols.drop("n"), words, "word")  # most rare words needn't be shuffled
+    ids = symbols.join(words.select("lang", "word", "w1"), ["lang", "word"])
     ids = ids.groupBy("chunk").agg(F.collect_list(F.struct("code", "w1")).alias("ids"))
     return chunks.select("chunk", "codes").join(ids, "chunk").select("codes", "ids.code", "ids.w1")
 
 
-def _frequent(symbols: DataFrame, keys: list[str], min_count: int) -> DataFrame:
-    """(keys, a): what occurs at least so often."""
-    return symbols.groupBy(*keys).agg(F.sum("n").alias("a")).filter(F.col("a") >= min_count)
+def pack_phrases(words: list[np.ndarray], counts: np.ndarray, groups: int) -> tuple[np.ndarray, list[bytes]]:
+    """The groups that the phrases fall into by their hash, and the phrases of each with their counts."""
+    group = hash_places(words, 32) % groups
+    order = np.lexsort((words[0], group))
+    sizes = np.bincount(group, minlength=groups)
+    used = np.flatnonzero(sizes)
+    parts = np.split(order, np.cumsum(sizes[used])[:-1]) if len(used) else []
+    return used, [_pack(np.concatenate([np.diff(words[0][at], prepend=0), *(c[at] for c in (*words[1:], counts))]), 8)
+                  for at in parts]
+
+
+def add_phrases(packed: pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct phrases of a group, one in each column, and their counts."""
+    parts = [_unpack(p, 8).reshape(size + 1, -1) for p in packed]
+    for part in parts:
+        np.cumsum(part[0], out=part[0])
+    rows = np.concatenate(parts, axis=1)
+    rows = rows[:, np.lexsort(rows[:-1])]
+    first = np.append(True, (rows[:-1, 1:] != rows[:-1, :-1]).any(axis=0)).nonzero()[0]
+    return rows[:-1, first], np.add.reduceat(rows[-1], first)
+
+
+def _frequent_phrases(chunks: DataFrame, names: list[str], min_count: int) -> DataFrame:
+    """(names, a): the phrases with at least so many places in all chunks.
+
+    Most phrases of a chunk are rare, so there are far more of them than of anything else.
+    They are shuffled in packs, one for each chunk and group, with a few bytes a phrase.
+    """
+    groups = max(GROUPS, chunks.count() // GROUP_CHUNKS)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                *words, counts = (c[at].values.to_numpy() for c in batch.columns)
+                used, packed = pack_phrases(words, counts, groups)
+                yield pa.record_batch([pa.array(used, pa.int64()), pa.array(packed, pa.binary())], ["group", "phrases"])
+
+    def add(table: pa.Table) -> pa.Table:
+        phrases, counts = add_phrases(table["phrases"], len(names))
+        often = counts >= min_count
+        return pa.table([*phrases[:, often], counts[often]], [*names, "a"])
+
+    columns = ", ".join(f"{w} long" for w in names)
+    return (chunks.select(*names, "n").mapInArrow(deal, "group long, phrases binary")
+            .groupBy("group").applyInArrow(add, f"{columns}, a long"))
 
 
 def _extend(longer: DataFrame, shorter: DataFrame, names: list[str]) -> DataFrame:
@@ -271,7 +317,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     sizes = chunks.groupBy("lang").agg(F.sum("size").alias("n"))
     symbols = (chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("word", "n")))
                .select("chunk", "lang", (F.col("pos") + 1).alias("code"), "col.*"))
-    words = _frequent(symbols, ["lang", "word"], min_count)
+    words = symbols.groupBy("lang", "word").agg(F.sum("n").alias("a")).filter(F.col("a") >= min_count)
     text = F.col("word").cast("string")
     # Each level is written, so that Spark knows its size when it plans joins.
     words = _stored(global_row_number(words, [F.desc("a"), F.asc("lang"), F.asc("word")], "w1").withColumns(
@@ -281,8 +327,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     for size in range(2, longest + 1):
         chunks = _lengthen(chunks, size, bitmap)
         used = names[:size]
-        found = _frequent(chunks.select(F.inline(F.arrays_zip(*used, "n"))), used, min_count)
-        levels.append(_stored(_extend(found, levels[-1], used), "frequent"))
+        levels.append(_stored(_extend(_frequent_phrases(chunks, used, min_count), levels[-1], used), "frequent"))
         bitmap = _bitmap(levels[-1], used) if size < longest else None
     found = []
     for size, phrases in enumerate(levels[1:], 2):

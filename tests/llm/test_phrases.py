@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gravewise.llm import phrases
@@ -89,3 +90,24 @@ def test_tiles_count_every_pair_once():
     assert Counter(zip(left.tolist(), right.tolist())) == dict(zip(zip(a.tolist(), b.tolist()), n.tolist()))
     assert (a[number] == left).all() and (b[number] == right).all()
     assert all(len(part) == 0 for part in phrases.tile_pairs(left[:0], right[:0], 0))
+
+
+def test_packed_phrases_add_up_and_take_few_bytes():
+    rng = np.random.default_rng(5)
+    want, packs, size = Counter(), {}, 0
+    for _ in range(3):
+        words = [np.minimum(rng.zipf(1.3, 50_000), 1 << 33) for _ in range(3)]
+        counts = rng.integers(1, 3, 50_000)
+        for *phrase, n in zip(*(c.tolist() for c in (*words, counts))):
+            want[tuple(phrase)] += n
+        for group, pack in zip(*phrases.pack_phrases(words, counts, 7)):
+            packs.setdefault(group, []).append(pack)
+            size += len(pack)
+    got = Counter()
+    for group in packs.values():
+        found, counts = phrases.add_phrases(pa.chunked_array([pa.array(group, pa.binary())]), 3)
+        assert not got.keys() & set(zip(*found.tolist()))
+        got.update(dict(zip(zip(*found.tolist()), counts.tolist())))
+    assert got == want and len(packs) == 7
+    assert size < 10 * 150_000  # plain rows have 40 bytes
+    assert phrases.pack_phrases([np.zeros(0, np.int64)] * 2, np.zeros(0, np.int32), 7)[1] == []
