@@ -1,6 +1,8 @@
 import base64
+import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from gravewise.operators.enrich import enrich
@@ -26,6 +28,48 @@ def test_relation_proposals_are_new_links(spark, sf_mid):
         assert 0.0 < p.confidence <= 1.0 and p.evidence_source == "ml_inferred"
 
 
+def test_relation_pairs_have_their_features_without_a_shuffle(spark):
+    # Made-up persons: 1 to 4 are buried in cemetery 1, person 5 in another one, 6 is merged.
+    persons = spark.createDataFrame(
+        [(1, "Stone", "Hill", 1900), (2, "Hill", None, 1903), (3, "stone", "hill", None), (4, "Moss", None, 1950),
+         (5, "Stone", None, 1901), (6, "Stone", None, 1902), (7, None, None, 1870)],
+        "person_id long, family_name string, maiden_name string, year int").select(
+        "person_id", "family_name", "maiden_name", F.make_date("year", F.lit(1), F.lit(1)).alias("birth_date"),
+        F.when(F.col("person_id") == 6, 1).alias("merge_into_id"), F.lit(None).cast("timestamp").alias("deleted_at"))
+    burials = spark.createDataFrame([(1, 1, 1), (2, 1, 1), (3, 2, 2), (4, 2, None), (5, 3, None), (6, 1, 1), (1, 2, None)],
+                                    "person_id long, plot_id long, headstone_id long")
+    plots = spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "plot_id long, section_id long")
+    sections = spark.createDataFrame([(1, 1), (2, 2)], "section_id long, cemetery_id long")
+    links = spark.createDataFrame([(7, 1, "user"), (2, 7, "user"), (7, 5, "user"), (2, 1, "ml_inferred"), (1, 3, "user"),
+                                   (3, 3, "user")], "person_a_id long, person_b_id long, evidence_source string")
+    pairs = models.candidate_pairs(persons, burials, links, plots, sections)
+    log = {gap: math.log1p(gap) for gap in (1, 2, 3, 30, 33, 50)}
+    got = {(r.a, r.b): tuple(r[c] for c in [*models.RELATION_FEATURES, "label", "has_link"]) for r in pairs.collect()}
+    assert pairs.count() == len(got)
+    assert got == {  # same family, maiden name, year gap, no year, plot, headstone, relatives, documented, any link
+        (1, 2): (0, 1, pytest.approx(log[3]), 0, 1, 1, 1, 0, True),
+        (1, 3): (1, 0, 0, 1, 1, 0, 0, 1, True),
+        (1, 4): (0, 0, pytest.approx(log[50]), 0, 1, 0, 0, 0, False),
+        (1, 5): (1, 0, pytest.approx(log[1]), 0, 0, 0, 1, 0, False),
+        (1, 7): (0, 0, pytest.approx(log[30]), 0, 0, 0, 1, 1, True),
+        (2, 3): (0, 1, 0, 1, 0, 0, 1, 0, False),
+        (2, 5): (0, 0, pytest.approx(log[2]), 0, 0, 0, 1, 0, False),
+        (2, 7): (0, 0, pytest.approx(log[33]), 0, 0, 0, 1, 1, True),
+        (3, 4): (0, 0, 0, 1, 1, 0, 0, 0, False),
+        (3, 7): (0, 0, 0, 1, 0, 0, 1, 0, False)}
+    formed = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert formed.count("Join ") == 1 and "Aggregate" not in formed.split("Join ")[0]
+
+
+def test_counted_rows_teach_what_repeated_rows_do(spark):
+    rows = [(0.0, 1.0, 0.0, 40), (1.0, 1.0, 0.0, 5), (1.0, 1.0, 1.0, 30), (3.0, 1.0, 1.0, 7), (0.0, 1.0, 1.0, 2)]
+    counted = spark.createDataFrame(rows, "x double, y double, label double, n long")
+    repeated = counted.withColumn("n", F.explode(F.array_repeat("n", F.col("n").cast("int"))))
+    one = models.fit_logistic(counted, ["x", "y"], "n").transform(counted).orderBy("x", "label").collect()
+    two = models.fit_logistic(repeated, ["x", "y"]).transform(counted).orderBy("x", "label").collect()
+    assert [r.probability[1] for r in one] == pytest.approx([r.probability[1] for r in two], abs=1e-6)
+
+
 def test_scan_skips_empty_and_missing(spark, tmp_path):
     d = tmp_path / "photos"
     d.mkdir()
